@@ -2,10 +2,10 @@
 
 Day-partitioned tables (silver, gold, quarantine) live under ``<root>/year=YYYY/
 month=MM/day=DD/`` with zero-padded string values, so a filter on the partition
-columns prunes directories. A day is replaced, never appended to: dynamic partition
-overwrite rewrites the days present in the new rows, and days that became empty are
-removed through the Hadoop FileSystem API, which works the same on HDFS, object
-stores and local disks.
+columns prunes directories. A day is replaced, never appended to: new rows are written
+once to a staging folder and each day's directory is swapped in through the Hadoop
+FileSystem API (the same calls on HDFS, object stores and local disks); a day that
+became empty is cleared.
 """
 
 from __future__ import annotations
@@ -84,8 +84,13 @@ def replace_days(df: DataFrame, root: str, days, date_col: str = "date") -> set[
     return filled
 
 
-def read_days(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
-    """A day-partitioned table with ``date`` rebuilt; the range filter prunes directories."""
+def read_days(spark: SparkSession, root: str, first=None, last=None, schema=None) -> DataFrame:
+    """A day-partitioned table with ``date`` rebuilt; the range filter prunes directories.
+
+    A table that does not exist yet reads as empty with ``schema`` (when given).
+    """
+    if schema is not None and not path_exists(spark, root):
+        return spark.createDataFrame([], schema)
     df = spark.read.option("basePath", root).parquet(root)
     date = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
     if first is not None:
