@@ -151,9 +151,15 @@ def eligible_dates(gold: DataFrame, history_days: int = fx.HISTORY_DAYS,
 
 
 def labelled_features(gold: DataFrame, history_days: int = fx.HISTORY_DAYS,
-                      horizon_days: int = fx.HORIZON_DAYS) -> DataFrame:
-    """Features, future_stars and both labels for every eligible date, in one window pass."""
-    eligible = eligible_dates(gold, history_days, horizon_days).select("date")
+                      horizon_days: int = fx.HORIZON_DAYS, eligible: DataFrame | None = None) -> DataFrame:
+    """Features, future_stars and both labels for every eligible date, in one window pass.
+
+    ``eligible`` (a ``date`` column) overrides the eligible dates, for callers that pass
+    only a slice of gold but take eligibility from all stored dates.
+    """
+    if eligible is None:
+        eligible = eligible_dates(gold, history_days, horizon_days)
+    eligible = eligible.select("date")
     index = date_index(gold, history_days).where(F.col("history_dates") > 0).select("date")
     feats = with_feature_columns(gold.select(*schemas.GOLD_COLUMNS), history_days)
     with_future = feats.withColumn("future_stars", future_stars_column(horizon_days))
