@@ -38,16 +38,18 @@ REQUIRED_PATHS = ("$.x.type", "$.x.repo.id", "$.x.repo.name", "$.x.actor.id", "$
 
 
 def file_date(file_name: Column) -> Column:
-    """Archive day of a file name, as DATE."""
-    parts = [F.regexp_extract(file_name, FILE_NAME_PATTERN, i).cast("int") for i in (1, 2, 3)]
-    valid = file_name.rlike(FILE_NAME_PATTERN)
-    return F.when(valid, F.make_date(*parts))
+    """Archive day of a file name, as DATE (null for a name of another shape).
+
+    One anchored pattern test, then fixed-position substrings: far cheaper per line than
+    one regular-expression extraction per part.
+    """
+    return F.when(file_name.rlike(FILE_NAME_PATTERN), F.try_to_date(F.substring(file_name, 1, 10), "yyyy-MM-dd"))
 
 
 def file_hour(file_name: Column) -> Column:
     """Archive hour (0-23) of a file name, as INT."""
     return F.when(file_name.rlike(FILE_NAME_PATTERN),
-                  F.regexp_extract(file_name, FILE_NAME_PATTERN, 4).cast("int"))
+                  F.substring_index(F.substring(file_name, 12, 8), ".", 1).cast("int"))
 
 
 def archive_file_name(date: Column, hour: Column) -> Column:

@@ -1,56 +1,49 @@
 """Exact k-nearest-neighbour classification without comparing every pair.
 
-Reference and query rows are projected on a unit vector p = x . v; since
-|p(x) - p(q)| <= |x - q|, a reference row whose projection lies farther than r from
-the query's cannot be closer than r. Reference rows go into buckets of equal count
-(quantiles of p), and each query is joined only to the buckets around its own. A
-query is settled once its k-th candidate distance is smaller than the distance from
-its projection to the edge of the searched band; the few unsettled queries search a
-band twice as wide, until every query is settled. The answer is the exact one, ties
-broken by the reference row's (date, repo_id).
-
-Repeated reference vectors are folded first (keeping each vector's k smallest keys),
-so dense clusters of identical rows cost one candidate each.
+Candidates come from a grid over the three inputs that vary most. A reference row
+farther than R from a query along any one input is farther than R in Euclidean
+distance, so once a query's k-th candidate lies within R and every cell of the box
+q +- R has been searched, no unseen row can be closer: the answer is exact (ties broken
+by the reference row's (date, repo_id)).
+
+The grid has levels of doubling cell width. Each reference row is keyed once per level;
+a query probes the cells of its box at the finest level whose cells are at least R
+wide (at most 3 per input), so every probe is an equi-join on (level, cell). The first
+round uses the finest level; a query left unsettled searches again with R set to its
+current k-th distance (an upper bound on the true one, so it settles then), or with R
+four times larger when it has fewer than k candidates. Repeated reference vectors are folded
+first, keeping each vector's k smallest keys, so clusters of identical rows cost one
+candidate each.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from starcast.operators import scaling
-from starcast.session import checkpoint_root
 from starcast.schemas import MODEL_INPUTS
+from starcast.session import checkpoint_root
 
 K = 5
-BUCKET_ROWS = 32
+GRID_DIMS = 3
 
 
-def _scaled(train: DataFrame, test: DataFrame, scaler: str, keep: list[str]):
+def _scaled(train: DataFrame, test: DataFrame, scaler: str, keep: list):
     if scaler == "minmax":
         stats = scaling.minmax_stats(train)
         return scaling.apply_minmax(train, stats, keep), scaling.apply_minmax(test, stats, keep)
     if scaler == "standard":
         stats = scaling.standard_stats(train)
         return scaling.apply_standard(train, stats, keep), scaling.apply_standard(test, stats, keep)
-    cast = [F.col(c).cast("double").alias(c) for c in MODEL_INPUTS]
+    cast = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in MODEL_INPUTS]
     return train.select(*keep, *cast), test.select(*keep, *cast)
 
 
-def _projection(cols: list[str]) -> F.Column:
-    w = 1.0 / math.sqrt(len(cols))
-    expr = None
-    for c in cols:
-        term = F.coalesce(F.col(c), F.lit(0.0)) * F.lit(w)
-        expr = term if expr is None else expr + term
-    return expr
-
-
-def _distance(cols: list[str]) -> F.Column:
+def _distance(cols: list[str]) -> Column:
     total = None
     for c in cols:
         d = F.coalesce(F.col(f"r_{c}"), F.lit(0.0)) - F.coalesce(F.col(f"q_{c}"), F.lit(0.0))
@@ -58,62 +51,75 @@ def _distance(cols: list[str]) -> F.Column:
     return F.sqrt(total)
 
 
+def _cell(x: Column, width: Column) -> Column:
+    return F.floor(x / width).cast("long")
+
+
 def nearest(reference: DataFrame, queries: DataFrame, k: int = K, cols: list[str] | None = None) -> DataFrame:
     """For every query row (``qid`` plus inputs), its k nearest reference rows
     (``date``, ``repo_id``, ``label`` plus inputs): qid, dist, r_date, r_repo_id, r_label."""
     cols = cols or MODEL_INPUTS
     spark = reference.sparkSession
-    # Fold identical reference vectors, keeping their k smallest keys (pre-limited per task).
+    checkpoint_root(spark)
     per_vector = Window.partitionBy(*cols).orderBy("date", "repo_id")
-    ref = (reference.withColumn("_n", F.row_number().over(per_vector)).where(F.col("_n") <= k).drop("_n")
-           .withColumn("p", _projection(cols)))
-    qry = queries.withColumn("p", _projection(cols))
-
-    n_ref = ref.count()
-    if n_ref == 0:
+    ref = reference.withColumn("_n", F.row_number().over(per_vector)).where(F.col("_n") <= k).drop("_n")
+
+    # Grid geometry from one aggregate: the inputs with the most distinct values (ties of
+    # a count such as stars = 0 cannot be split by any cell width), and their middle spread
+    # (a heavy tail must not set the finest cell width).
+    stats = ref.agg(F.count("*").alias("n"),
+                    *[F.approx_count_distinct(c).alias(f"nd_{c}") for c in cols],
+                    *[F.percentile_approx(c, [0.25, 0.75], 1000).alias(f"q_{c}") for c in cols],
+                    *[F.min(c).alias(f"lo_{c}") for c in cols], *[F.max(c).alias(f"hi_{c}") for c in cols]).first()
+    n_ref = stats["n"]
+    if not n_ref:
         return spark.createDataFrame([], "qid long, dist double, r_date date, r_repo_id long, r_label int")
-    n_buckets = max(1, min(10_000, n_ref // BUCKET_ROWS))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = sorted(set(ref.approxQuantile("p", probs, 0.001))) if probs else []
-    splits = [-math.inf] + cuts + [math.inf]
-    edges = spark.createDataFrame([(i, float(splits[i]), float(splits[i + 1])) for i in range(len(splits) - 1)],
-                                  "bucket int, lo double, hi double")
-    bucketize = Bucketizer(splits=splits, inputCol="p", outputCol="bucket", handleInvalid="keep")
-    ref_b = bucketize.transform(ref).withColumn("bucket", F.col("bucket").cast("int"))
-    qry_b = bucketize.transform(qry).withColumn("bucket", F.col("bucket").cast("int"))
-    last = len(splits) - 2
-
-    ref_side = ref_b.select(F.col("bucket").alias("rb"), F.col("date").alias("r_date"),
-                            F.col("repo_id").alias("r_repo_id"), F.col("label").cast("int").alias("r_label"),
-                            *[F.col(c).alias(f"r_{c}") for c in cols])
-    pending = qry_b.select("qid", F.col("p").alias("qp"), F.col("bucket").alias("qb"),
-                           *[F.col(c).alias(f"q_{c}") for c in cols])
+    iqr = {c: (stats[f"q_{c}"][1] - stats[f"q_{c}"][0]) if stats[f"q_{c}"] else 0.0 for c in cols}
+    dims = sorted(cols, key=lambda c: (-stats[f"nd_{c}"], -iqr[c], c))[:GRID_DIMS]
+    span = max((stats[f"hi_{c}"] or 0.0) - (stats[f"lo_{c}"] or 0.0) for c in cols) or 1.0
+    middle = max(iqr[d] for d in dims) or span
+    base = max(middle / max(1.0, n_ref ** (1.0 / GRID_DIMS)), span / 2 ** 30)
+    levels = max(1, int(math.ceil(math.log2(max(span * 4 / base, 2.0)))) + 1)
+
+    # Every reference row keyed at every level (levels grow with log(span), not with rows).
+    widths = spark.range(levels).select(F.col("id").cast("int").alias("level"),
+                                        (F.lit(base) * F.pow(F.lit(2.0), F.col("id"))).alias("width"))
+    ref_side = (ref.crossJoin(F.broadcast(widths))
+                .select("level", *[_cell(F.col(d), F.col("width")).alias(f"c{i}") for i, d in enumerate(dims)],
+                        F.col("date").alias("r_date"), F.col("repo_id").alias("r_repo_id"),
+                        F.col("label").cast("int").alias("r_label"), *[F.col(c).alias(f"r_{c}") for c in cols])
+                .checkpoint())
+    keys = ["level", *[f"c{i}" for i in range(len(dims))]]
+
+    pending = queries.select("qid", *[F.col(c).alias(f"q_{c}") for c in cols]).withColumn(
+        "radius", F.lit(base)).checkpoint()
     results = []
-    width = 1
     while True:
-        span = F.sequence(F.greatest(F.col("qb") - width, F.lit(0)), F.least(F.col("qb") + width, F.lit(last)))
-        probes = pending.withColumn("rb", F.explode(span))
-        pairs = probes.join(ref_side, "rb").withColumn("dist", _distance(cols))
+        level = F.least(F.greatest(F.ceil(F.log2(F.col("radius") / F.lit(base))), F.lit(0)),
+                        F.lit(levels - 1)).cast("int")
+        probes = pending.withColumn("level", level).withColumn(
+            "width", F.lit(base) * F.pow(F.lit(2.0), F.col("level")))
+        for i, d in enumerate(dims):
+            q = F.col(f"q_{d}")
+            lo = _cell(q - F.col("radius"), F.col("width"))
+            hi = _cell(q + F.col("radius"), F.col("width"))
+            probes = probes.withColumn(f"c{i}", F.explode(F.sequence(lo, hi)))
+        pairs = probes.join(ref_side, keys).withColumn("dist", _distance(cols))
         rank = Window.partitionBy("qid").orderBy("dist", "r_date", "r_repo_id")
-        best = pairs.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= k)
-        band = (pending.select("qid", "qp", "qb")
-                .join(F.broadcast(edges.select(F.col("bucket").alias("lo_b"), F.col("lo").alias("band_lo"))),
-                      F.greatest(F.col("qb") - width, F.lit(0)) == F.col("lo_b"))
-                .join(F.broadcast(edges.select(F.col("bucket").alias("hi_b"), F.col("hi").alias("band_hi"))),
-                      F.least(F.col("qb") + width, F.lit(last)) == F.col("hi_b"))
-                .select("qid", F.least(F.col("qp") - F.col("band_lo"), F.col("band_hi") - F.col("qp")).alias("margin")))
+        best = pairs.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= k).checkpoint()
         summary = (best.groupBy("qid").agg(F.count("*").alias("found"), F.max("dist").alias("kth"))
-                   .join(band, "qid", "right"))
-        covers_all = width >= last
-        settled_ids = summary.where(
-            F.lit(covers_all) | ((F.col("found") >= F.lit(k)) & (F.col("kth") < F.col("margin")))).select("qid")
-        settled_ids = settled_ids.checkpoint()
-        results.append(best.join(settled_ids, "qid", "left_semi")
-                       .select("qid", "dist", "r_date", "r_repo_id", "r_label").checkpoint())
-        pending = pending.join(settled_ids, "qid", "left_anti").checkpoint()
-        if covers_all or pending.limit(1).count() == 0:
+                   .join(pending.select("qid", "radius"), "qid", "right"))
+        covers_all = F.col("radius") >= F.lit(span * 2)
+        settled = F.coalesce((F.col("found") >= k) & (F.col("kth") <= F.col("radius")), F.lit(False)) | covers_all
+        marked = summary.withColumn("_settled", settled).checkpoint()
+        results.append(best.join(marked.where("_settled").select("qid"), "qid", "left_semi")
+                       .select("qid", "dist", "r_date", "r_repo_id", "r_label"))
+        grow = F.when(F.col("found") >= k, F.col("kth")).otherwise(F.col("radius") * 4)
+        retry = marked.where(~F.col("_settled")).select("qid", grow.alias("new_radius"))
+        if retry.limit(1).count() == 0:
             break
-        width *= 2
+        pending = (pending.join(retry, "qid").withColumn("radius", F.col("new_radius")).drop("new_radius")
+                   .checkpoint())
     out = results[0]
     for part in results[1:]:
         out = out.unionByName(part)

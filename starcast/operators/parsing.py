@@ -16,8 +16,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     Adds: date, hour (of the archive file), outcome (see ``ev.OUTCOMES``), event_type,
     repo_id, repo_name, actor_id, created_at and event_id (the ``id`` when it is a string).
-    The line is parsed once; the wrapper variant is referenced by later projections and
-    not inlined, so each line costs two JSON parses in the JVM.
+
+    Each line is parsed once. The fields are produced by a generator (``inline``) over
+    the parsed document, and a filter on generated columns cannot be pushed beneath it:
+    without that barrier the optimizer would copy the whole parse into every later filter
+    on ``outcome`` and run it twice, before any repartition of the input.
     """
     spark = lines.sparkSession
     with session_conf(spark, ev.ALLOW_DUPLICATE_KEYS):
@@ -28,20 +31,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
             ev.wrapped_document(F.col("value")).alias("_doc"),
         )
         doc = F.col("_doc")
-        typed = parsed.select(
-            *lines.columns, "date", "hour", "_doc",
-            ev.field(doc, "$.x.type", "string").alias("event_type"),
-        )
-        out = typed.select(
-            *lines.columns, "date", "hour",
-            ev.line_outcome(F.col("value"), doc, F.col("event_type")).alias("outcome"),
-            "event_type",
+        event_type = ev.field(doc, "$.x.type", "string")
+        fields = F.struct(
+            ev.line_outcome(F.col("value"), doc, event_type).alias("outcome"),
+            event_type.alias("event_type"),
             ev.field(doc, "$.x.repo.id", "bigint").alias("repo_id"),
             ev.field(doc, "$.x.repo.name", "string").alias("repo_name"),
             ev.field(doc, "$.x.actor.id", "bigint").alias("actor_id"),
             F.try_to_timestamp(ev.field(doc, "$.x.created_at", "string")).alias("created_at"),
             ev.string_event_id(doc).alias("event_id"),
         )
+        out = parsed.select(*lines.columns, "date", "hour", F.inline(F.array(fields)))
     return out
 
 

@@ -16,9 +16,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer scan tasks than the session's cores.
+
+    Parsing costs far more than scanning, so a small table stored as one Parquet row group
+    would otherwise be parsed by a single task. Large inputs already split into many scan
+    tasks and are left as they are (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_event_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw archive lines: line_id, file_name, arrived_at, value."""
-    return read_table(spark, root, "event_lines").select(*[f.name for f in schemas.EVENT_LINES.fields])
+    lines = read_table(spark, root, "event_lines").select(*[f.name for f in schemas.EVENT_LINES.fields])
+    return spread_small_input(lines)
 
 
 def read_repo_daily(spark: SparkSession, root: str) -> DataFrame:

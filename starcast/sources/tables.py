@@ -87,9 +87,10 @@ def replace_days(df: DataFrame, root: str, days, date_col: str = "date") -> set[
 def read_days(spark: SparkSession, root: str, first=None, last=None, schema=None) -> DataFrame:
     """A day-partitioned table with ``date`` rebuilt; the range filter prunes directories.
 
-    A table that does not exist yet reads as empty with ``schema`` (when given).
+    A table that does not exist yet, or holds no day, reads as empty with ``schema``
+    (when given).
     """
-    if schema is not None and not path_exists(spark, root):
+    if schema is not None and not stored_days(spark, root):
         return spark.createDataFrame([], schema)
     df = spark.read.option("basePath", root).parquet(root)
     date = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
