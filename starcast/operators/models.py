@@ -84,11 +84,24 @@ def build_pipeline(model: str, scaler: str, n_train: int, max_iter: int | None =
     return Pipeline(stages=stages)
 
 
+ROWS_PER_FIT_PARTITION = 200_000
+
+
 def fit(train: DataFrame, label: str, model: str, scaler: str, max_iter: int | None = None) -> PipelineModel:
-    """Fit scaler and classifier on the training rows."""
+    """Fit scaler and classifier on the training rows.
+
+    Iterative solvers make one distributed pass per iteration, so the rows are held in a
+    number of partitions proportional to their count: a downsampled set of a few thousand
+    rows is one task per pass, a large one still spreads over the cluster.
+    """
     weighted = with_weights(train, label, model)
     n = weighted.count()
-    return build_pipeline(model, scaler, n, max_iter).fit(weighted)
+    parts = max(1, min(weighted.sparkSession.sparkContext.defaultParallelism,
+                       -(-n // ROWS_PER_FIT_PARTITION)))
+    prepared = weighted.repartition(parts).persist()
+    fitted = build_pipeline(model, scaler, n, max_iter).fit(prepared)
+    prepared.unpersist()
+    return fitted
 
 
 def score(model: PipelineModel, df: DataFrame, keep: list[str], threshold: float = 0.5) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions import events as ev
-from starcast.session import session_conf
 
 SILVER_COLUMNS = ["line_id", "event_type", "repo_id", "repo_name", "actor_id", "created_at", "date", "hour"]
 
@@ -23,25 +22,29 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     on ``outcome`` and run it twice, before any repartition of the input.
     """
     spark = lines.sparkSession
-    with session_conf(spark, ev.ALLOW_DUPLICATE_KEYS):
-        parsed = lines.select(
-            *lines.columns,
-            ev.file_date(F.col("file_name")).alias("date"),
-            ev.file_hour(F.col("file_name")).alias("hour"),
-            ev.wrapped_document(F.col("value")).alias("_doc"),
-        )
-        doc = F.col("_doc")
-        event_type = ev.field(doc, "$.x.type", "string")
-        fields = F.struct(
-            ev.line_outcome(F.col("value"), doc, event_type).alias("outcome"),
-            event_type.alias("event_type"),
-            ev.field(doc, "$.x.repo.id", "bigint").alias("repo_id"),
-            ev.field(doc, "$.x.repo.name", "string").alias("repo_name"),
-            ev.field(doc, "$.x.actor.id", "bigint").alias("actor_id"),
-            F.try_to_timestamp(ev.field(doc, "$.x.created_at", "string")).alias("created_at"),
-            ev.string_event_id(doc).alias("event_id"),
-        )
-        out = parsed.select(*lines.columns, "date", "hour", F.inline(F.array(fields)))
+    # Kept on for the session, not just while this plan is built: Spark may rebuild the
+    # parse expression when it re-analyses a plan (a self-join, a streaming batch), and it
+    # reads the setting again at that moment.
+    for key, value in ev.ALLOW_DUPLICATE_KEYS.items():
+        spark.conf.set(key, value)
+    parsed = lines.select(
+        *lines.columns,
+        ev.file_date(F.col("file_name")).alias("date"),
+        ev.file_hour(F.col("file_name")).alias("hour"),
+        ev.wrapped_document(F.col("value")).alias("_doc"),
+    )
+    doc = F.col("_doc")
+    event_type = ev.field(doc, "$.x.type", "string")
+    fields = F.struct(
+        ev.line_outcome(F.col("value"), doc, event_type).alias("outcome"),
+        event_type.alias("event_type"),
+        ev.field(doc, "$.x.repo.id", "bigint").alias("repo_id"),
+        ev.field(doc, "$.x.repo.name", "string").alias("repo_name"),
+        ev.field(doc, "$.x.actor.id", "bigint").alias("actor_id"),
+        F.try_to_timestamp(ev.field(doc, "$.x.created_at", "string")).alias("created_at"),
+        ev.string_event_id(doc).alias("event_id"),
+    )
+    out = parsed.select(*lines.columns, "date", "hour", F.inline(F.array(fields)))
     return out
 
 

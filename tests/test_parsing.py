@@ -50,6 +50,12 @@ def test_repeated_key_takes_last_value(spark):
     assert [r.event_type for r in rows] == ["WatchEvent"]
 
 
+def test_repeated_key_line_survives_a_self_join(spark):
+    silver = parsing.silver_events(frame(spark, ['{"type":"DeleteEvent",' + line()[1:], line()]))
+    per_repo = silver.groupBy("repo_id").count()
+    assert silver.join(per_repo, "repo_id").count() == 2
+
+
 def test_gold_counts_and_names(spark):
     values = [
         line(), line(),  # the same line twice counts twice
