@@ -82,9 +82,8 @@ def nearest(reference: DataFrame, queries: DataFrame, k: int = K, cols: list[str
     levels = max(1, int(math.ceil(math.log2(max(span * 4 / base, 2.0)))) + 1)
 
     # Every reference row keyed at every level (levels grow with log(span), not with rows).
-    widths = spark.range(levels).select(F.col("id").cast("int").alias("level"),
-                                        (F.lit(base) * F.pow(F.lit(2.0), F.col("id"))).alias("width"))
-    ref_side = (ref.crossJoin(F.broadcast(widths))
+    ref_side = (ref.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
+                .withColumn("width", F.lit(base) * F.pow(F.lit(2.0), F.col("level")))
                 .select("level", *[_cell(F.col(d), F.col("width")).alias(f"c{i}") for i, d in enumerate(dims)],
                         F.col("date").alias("r_date"), F.col("repo_id").alias("r_repo_id"),
                         F.col("label").cast("int").alias("r_label"), *[F.col(c).alias(f"r_{c}") for c in cols])
