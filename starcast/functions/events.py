@@ -12,6 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from starcast import schemas
 
 # Event types the jobs keep, compared case-sensitively.
 KEPT_EVENT_TYPES = ("WatchEvent", "ForkEvent", "PushEvent", "PullRequestEvent", "IssuesEvent", "CreateEvent")
@@ -91,8 +94,25 @@ def has_required_keys(wrapped: Column) -> Column:
     return cond
 
 
-def field(wrapped: Column, path: str, type_name: str) -> Column:
-    return F.try_variant_get(wrapped, path, type_name)
+def _declared_types(schema: T.StructType, prefix: str = "$.x") -> dict[str, str]:
+    """Path of every leaf of the declared raw-event schema, with its SQL type."""
+    out = {}
+    for f in schema.fields:
+        path = f"{prefix}.{f.name}"
+        if isinstance(f.dataType, T.StructType):
+            out.update(_declared_types(f.dataType, path))
+        else:
+            out[path] = f.dataType.simpleString()
+    return out
+
+
+# Leaf paths of the declared event schema inside the wrapper document, with their types.
+EVENT_FIELD_TYPES = _declared_types(schemas.RAW_EVENT)
+
+
+def field(wrapped: Column, path: str, type_name: str | None = None) -> Column:
+    """A typed field of the wrapped document (type from the declared schema by default)."""
+    return F.try_variant_get(wrapped, path, type_name or EVENT_FIELD_TYPES[path])
 
 
 def string_event_id(wrapped: Column) -> Column:

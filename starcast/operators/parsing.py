@@ -34,14 +34,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         ev.wrapped_document(F.col("value")).alias("_doc"),
     )
     doc = F.col("_doc")
-    event_type = ev.field(doc, "$.x.type", "string")
+    event_type = ev.field(doc, "$.x.type")
     fields = F.struct(
         ev.line_outcome(F.col("value"), doc, event_type).alias("outcome"),
         event_type.alias("event_type"),
-        ev.field(doc, "$.x.repo.id", "bigint").alias("repo_id"),
-        ev.field(doc, "$.x.repo.name", "string").alias("repo_name"),
-        ev.field(doc, "$.x.actor.id", "bigint").alias("actor_id"),
-        F.try_to_timestamp(ev.field(doc, "$.x.created_at", "string")).alias("created_at"),
+        ev.field(doc, "$.x.repo.id").alias("repo_id"),
+        ev.field(doc, "$.x.repo.name").alias("repo_name"),
+        ev.field(doc, "$.x.actor.id").alias("actor_id"),
+        F.try_to_timestamp(ev.field(doc, "$.x.created_at")).alias("created_at"),
         ev.string_event_id(doc).alias("event_id"),
     )
     out = parsed.select(*lines.columns, "date", "hour", F.inline(F.array(fields)))

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators import metrics, parsing, quality
+from starcast.plans import ingest
+from starcast.session import scratch_path
 from starcast.sources.archive import read_event_lines
 
 
@@ -21,14 +23,25 @@ def silver(spark: SparkSession, root: str) -> DataFrame:
     return parsing.silver_events(read_event_lines(spark, root))
 
 
-def silver_events(spark: SparkSession, root: str) -> DataFrame:
-    """Validated events of the six kept types (the silver table)."""
-    return silver(spark, root)
+def write_silver_and_quarantine(spark: SparkSession, root: str, warehouse: str | None = None) -> str:
+    """Parse every archive day once and write silver and the quarantine beside it, by day,
+    replacing the days written; returns the warehouse folder."""
+    warehouse = warehouse or scratch_path(spark, "warehouse")
+    lines = read_event_lines(spark, root)
+    first, last = ingest.archive_span(lines)
+    if first is not None:
+        ingest.ingest_days(lines, first, last, warehouse, with_gold=False)
+    return warehouse
 
 
-def bad_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Lines that cannot become events, with the reason."""
-    return parsing.bad_line_quarantine(read_event_lines(spark, root))
+def silver_events(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Validated events of the six kept types: the silver table, written by day and read back."""
+    return ingest.read_silver(spark, write_silver_and_quarantine(spark, root, warehouse))
+
+
+def bad_line_quarantine(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Lines that cannot become events, with the reason, written beside silver and read back."""
+    return ingest.read_quarantine(spark, write_silver_and_quarantine(spark, root, warehouse))
 
 
 def daily_metrics(spark: SparkSession, root: str) -> DataFrame:

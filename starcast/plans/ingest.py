@@ -78,7 +78,7 @@ def _days(first, last) -> list[dt.date]:
 
 
 def ingest_days(lines: DataFrame, first, last, warehouse: str, purge: bool = False,
-                bronze_root: str | None = None) -> dict:
+                bronze_root: str | None = None, with_gold: bool = True) -> dict:
     """Archive lines of [first, last] to silver, quarantine and gold, replacing those days.
 
     The lines are parsed once into a staging folder (text kept only for rejected lines),
@@ -101,8 +101,11 @@ def ingest_days(lines: DataFrame, first, last, warehouse: str, purge: bool = Fal
     quarantine = rows.where(rejected).select("line_id", "file_name", F.col("outcome").alias("reason"), "value", "date")
     tables.replace_days(quarantine, f"{warehouse}/quarantine", days)
     hours = [r.asDict() for r in quality.per_file_counts(rows).orderBy("date", "hour").collect()]
-    silver = tables.read_days(spark, silver_root, days[0], days[-1], SILVER_STORED)
-    filled = tables.replace_days(metrics.daily_metrics(silver), gold_root, days)
+    if with_gold:
+        silver = tables.read_days(spark, silver_root, days[0], days[-1], SILVER_STORED)
+        filled = tables.replace_days(metrics.daily_metrics(silver), gold_root, days)
+    else:
+        filled = {h["date"] for h in hours if h["kept"] > 0}
     tables.delete_path(spark, staged)
     if purge:
         tables.drop_days(spark, silver_root, days)
@@ -114,6 +117,22 @@ def ingest_days(lines: DataFrame, first, last, warehouse: str, purge: bool = Fal
             "hours": hours, "absent_hours": absent}
 
 
+def archive_span(lines: DataFrame):
+    """First and last archive day named by the files (one small aggregate)."""
+    row = lines.select(ev.file_date(F.col("file_name")).alias("d")).agg(F.min("d"), F.max("d")).first()
+    return row[0], row[1]
+
+
+def read_silver(spark: SparkSession, warehouse: str, first=None, last=None) -> DataFrame:
+    return tables.read_days(spark, f"{warehouse}/silver", first, last, SILVER_STORED).select(*parsing.SILVER_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, warehouse: str, first=None, last=None) -> DataFrame:
+    empty = "line_id long, file_name string, reason string, value string, date date"
+    return (tables.read_days(spark, f"{warehouse}/quarantine", first, last, empty)
+            .select("line_id", "file_name", "reason", "value"))
+
+
 def read_gold(spark: SparkSession, warehouse: str, first=None, last=None) -> DataFrame:
     return tables.read_days(spark, f"{warehouse}/gold", first, last, schemas.GOLD).select(*schemas.GOLD_COLUMNS)
 

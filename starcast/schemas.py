@@ -10,6 +10,15 @@ EVENT_LINES = T.StructType([
     T.StructField("value", T.StringType(), False),
 ])
 
+# The event fields the jobs read from a raw archive line; everything else is ignored.
+RAW_EVENT = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("type", T.StringType()),
+    T.StructField("repo", T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])),
+    T.StructField("actor", T.StructType([T.StructField("id", T.LongType())])),
+    T.StructField("created_at", T.StringType()),
+])
+
 # The five event fields the jobs use, flattened, plus the archive file's day and hour.
 SILVER = T.StructType([
     T.StructField("line_id", T.LongType()),
