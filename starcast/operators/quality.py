@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from starcast.functions import events as ev
 from starcast.functions.events import KEPT_EVENT_TYPES
@@ -16,13 +17,19 @@ def _kept() -> F.Column:
 def data_quality_summary(classified: DataFrame) -> DataFrame:
     """Per archive day: lines by outcome and, among kept rows, null, late and repeated fields.
 
-    Two aggregates: one per (day, file) rolled up to the day, one per (day, event id)
-    for repeats; both shrink the data map-side before their shuffles.
+    One pass over the parsed lines. Repeats are numbered by a window over (day, event id)
+    in line order; a line without an id (or not kept) gets a key of its own, so no group
+    ever gathers the id-less lines. Partial counts per (day, file) then roll up to the day.
     """
     o = F.col("outcome")
     kept = _kept()
+    has_id = kept & F.col("event_id").isNotNull()
+    key = F.when(has_id, F.concat(F.lit("id:"), F.col("event_id"))).otherwise(
+        F.concat(F.lit("line:"), F.col("line_id").cast("string")))
+    numbered = classified.withColumn(
+        "_copy", F.row_number().over(Window.partitionBy("date", key).orderBy("line_id")))
     late = kept & F.col("created_at").isNotNull() & (ev.utc_date(F.col("created_at")) != F.col("date"))
-    per_file = classified.groupBy("date", "file_name").agg(
+    per_file = numbered.groupBy("date", "file_name").agg(
         F.count("*").alias("lines"),
         *[F.count_if(o == name).alias(name) for name in ev.OUTCOMES],
         F.count_if(kept & F.col("repo_id").isNull()).alias("null_repo_id"),
@@ -30,18 +37,15 @@ def data_quality_summary(classified: DataFrame) -> DataFrame:
         F.count_if(kept & F.col("actor_id").isNull()).alias("null_actor_id"),
         F.count_if(kept & F.col("created_at").isNull()).alias("null_created_at"),
         F.count_if(late).alias("late_created"),
+        F.count_if(has_id & (F.col("_copy") > 1)).alias("repeated"),
     )
     sums = ["lines", *ev.OUTCOMES, "null_repo_id", "null_repo_name", "null_actor_id", "null_created_at",
-            "late_created"]
+            "late_created", "repeated"]
     per_day = per_file.groupBy("date").agg(F.count("*").alias("files"),
                                            *[F.sum(c).cast("long").alias(c) for c in sums])
-    repeats = (classified.where(kept & F.col("event_id").isNotNull())
-               .groupBy("date", "event_id").agg(F.count("*").alias("n"))
-               .groupBy("date").agg(F.sum(F.col("n") - 1).cast("long").alias("repeated")))
-    return (per_day.join(repeats, "date", "left")
-            .select("date", "files", "lines", "blank", "invalid_json", "not_object", "missing_key", "other_type",
-                    "kept", "null_repo_id", "null_repo_name", "null_actor_id", "null_created_at", "late_created",
-                    F.coalesce(F.col("repeated"), F.lit(0).cast("long")).alias("repeated")))
+    return per_day.select("date", "files", "lines", "blank", "invalid_json", "not_object", "missing_key",
+                          "other_type", "kept", "null_repo_id", "null_repo_name", "null_actor_id",
+                          "null_created_at", "late_created", "repeated")
 
 
 def hour_spine(lines: DataFrame) -> DataFrame:
@@ -51,7 +55,11 @@ def hour_spine(lines: DataFrame) -> DataFrame:
     """
     days = lines.select(ev.file_date(F.col("file_name")).alias("d")).agg(F.min("d").alias("lo"),
                                                                          F.max("d").alias("hi"))
-    dates = days.select(F.explode(F.sequence("lo", "hi")).alias("date"))
+    return _spine_from_span(days)
+
+
+def _spine_from_span(span: DataFrame) -> DataFrame:
+    dates = span.select(F.explode(F.sequence("lo", "hi")).alias("date"))
     return dates.select("date", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
 
 
@@ -61,31 +69,39 @@ def per_file_counts(classified: DataFrame) -> DataFrame:
                                                   F.count_if(_kept()).alias("kept"))
 
 
-def hourly_ingest_counts(classified: DataFrame) -> DataFrame:
-    """Lines and kept events for every hour of every archive day; absent files flagged."""
-    counts = per_file_counts(classified)
-    spine = hour_spine(classified)
-    joined = spine.join(F.broadcast(counts.withColumn("_present", F.lit(True))), ["date", "hour"], "left")
+def hourly_ingest_counts(classified: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """Lines and kept events for every hour of every archive day; absent files flagged.
+
+    The span of days comes from ``lines`` (the raw lines: a scan of ``file_name`` only, no
+    parsing), so the parsed lines are aggregated in a single pass.
+    """
+    counts = per_file_counts(classified).withColumn("_present", F.lit(True))
+    spine = hour_spine(lines if lines is not None else classified)
+    joined = spine.join(F.broadcast(counts), ["date", "hour"], "left")
     return joined.select("date", F.col("hour").cast("int").alias("hour"),
                          F.coalesce(F.col("_present"), F.lit(False)).alias("file_present"),
                          F.coalesce(F.col("lines"), F.lit(0).cast("long")).alias("lines"),
                          F.coalesce(F.col("kept"), F.lit(0).cast("long")).alias("kept"))
 
 
-def daily_ingest_counts(classified: DataFrame) -> DataFrame:
-    """Per archive day: kept events, repositories in gold, hour files present and missing."""
-    per_file = per_file_counts(classified)
-    per_day = per_file.groupBy("date").agg(F.sum("kept").cast("long").alias("events"),
-                                           F.count("*").cast("int").alias("hours_present"))
-    repos = (classified.where(_kept() & F.col("repo_id").isNotNull())
-             .groupBy("date", "repo_id").agg(F.count("*").alias("_n"))
-             .groupBy("date").agg(F.count("*").alias("repositories")))
-    days = hour_spine(classified).select("date").distinct()
-    out = days.join(per_day, "date", "left").join(repos, "date", "left")
+def daily_ingest_counts(classified: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """Per archive day: kept events, repositories in gold, hour files present and missing.
+
+    One aggregate over the parsed lines (the distinct counts share its single scan); the
+    span of days comes from a ``file_name``-only scan of ``lines``.
+    """
+    kept = _kept()
+    per_day = classified.groupBy("date").agg(
+        F.count_if(kept).alias("events"),
+        F.count_distinct("hour").alias("hours_present"),
+        F.count_distinct(F.when(kept, F.col("repo_id"))).alias("repositories"))
+    days = hour_spine(lines if lines is not None else classified).select("date").distinct()
+    out = days.join(per_day, "date", "left")
     present = F.coalesce(F.col("hours_present"), F.lit(0))
     return out.select("date", F.coalesce(F.col("events"), F.lit(0).cast("long")).alias("events"),
                       F.coalesce(F.col("repositories"), F.lit(0).cast("long")).alias("repositories"),
-                      present.cast("int").alias("hours_present"), (F.lit(24) - present).cast("int").alias("hours_missing"))
+                      present.cast("int").alias("hours_present"),
+                      (F.lit(24) - present).cast("int").alias("hours_missing"))
 
 
 def missing_hours(lines: DataFrame) -> DataFrame:

@@ -83,11 +83,11 @@ def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_ingest_counts(spark: SparkSession, root: str) -> DataFrame:
-    return quality.hourly_ingest_counts(classified_lines(spark, root))
+    return quality.hourly_ingest_counts(classified_lines(spark, root), read_event_lines(spark, root))
 
 
 def daily_ingest_counts(spark: SparkSession, root: str) -> DataFrame:
-    return quality.daily_ingest_counts(classified_lines(spark, root))
+    return quality.daily_ingest_counts(classified_lines(spark, root), read_event_lines(spark, root))
 
 
 def missing_hours(spark: SparkSession, root: str) -> DataFrame:
