@@ -5,10 +5,13 @@ Each function takes a SparkSession and the folder holding the tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators import features, ranking, sampling, scaling, stats
+from starcast.sources import tables
 from starcast.sources.archive import read_repo_daily
 from starcast.sources.tables import read_snapshot, write_snapshot
 from starcast.session import scratch_path
@@ -82,12 +85,32 @@ def approx_star_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def apply_retention(spark: SparkSession, root: str, as_of=DEFAULT_RETENTION_AS_OF) -> DataFrame:
     """The stored days that expire under the 8-day rule (the cutoff day stays).
 
-    Removing them from a partitioned gold table is ``starcast.sources.tables.drop_days``,
-    which the retrain job calls only when retention is switched on.
+    ``retention_job`` applies the same rule to a stored day-partitioned gold table and
+    removes the expiring days only when switched on.
     """
     return stats.expiring_days(gold(spark, root), as_of)
 
 
+def retention_job(spark: SparkSession, gold_root: str, as_of, keep_days: int = 8,
+                  enabled: bool = False) -> DataFrame:
+    """Retention on a stored day-partitioned gold table: the days older than
+    ``as_of - keep_days`` (that day stays) with their row counts; with ``enabled`` those
+    day partitions are then removed. The day list comes from the directory listing, and
+    only the expiring days are read to count their rows."""
+    cutoff = features.as_date(as_of) - dt.timedelta(days=keep_days)
+    expired = sorted(d for d in tables.stored_days(spark, gold_root) if d < cutoff)
+    if not expired:
+        return spark.createDataFrame([], "date date, rows long")
+    counts = (tables.read_days(spark, gold_root, expired[0], expired[-1]).where(F.col("date").isin(expired))
+              .groupBy("date").agg(F.count("*").alias("rows")))
+    if not enabled:
+        return counts
+    path = scratch_path(spark, "retention-report")
+    write_snapshot(counts, path)
+    tables.drop_days(spark, gold_root, expired)
+    return read_snapshot(spark, path)
+
+
 def label_examples(spark: SparkSession, root: str) -> DataFrame:
     return stats.label_examples(training_set(spark, root))
 

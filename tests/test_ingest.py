@@ -83,3 +83,16 @@ def test_replace_days_leaves_other_days(spark):
     got = {r.date.day: r.stars for r in tables.read_days(spark, root).collect()}
     assert got == {1: 1, 2: 9, 3: 1}
     assert ev.KEPT_EVENT_TYPES[0] == "WatchEvent"
+
+
+def test_retention_removes_only_when_switched_on(spark, sf001):
+    from starcast.plans import gold_reports
+    root = tempfile.mkdtemp(prefix="starcast-test-")
+    gold = spark.read.parquet(f"{sf001}/repo_daily.parquet")
+    days = [r[0] for r in gold.select("date").distinct().collect()]
+    tables.replace_days(gold, root, days)
+    dry = {r.date: r.rows for r in gold_reports.retention_job(spark, root, "2026-03-01").collect()}
+    want = {r.date: r.rows for r in gold_reports.apply_retention(spark, sf001, "2026-03-01").collect()}
+    assert dry == want and tables.stored_days(spark, root) == set(days)
+    gold_reports.retention_job(spark, root, "2026-03-01", enabled=True)
+    assert tables.stored_days(spark, root) == {d for d in days if d >= dt.date(2026, 2, 21)}
