@@ -37,15 +37,18 @@ def land_bronze(lines: DataFrame, bronze_root: str) -> DataFrame:
     """File each archive's lines unchanged under year/month/day/hour (zero-padded) as gzip
     text, in line order, replacing the hours written; returns the per-file report.
 
-    One archive hour becomes one gzip file (gzip cannot be split anyway); hours are spread
-    over tasks by the partition key, and a rerun replaces exactly the hours it lands.
+    Range partitioning on (hour, line_id) spreads the hours over tasks and splits an hour
+    that holds a large share of all lines into contiguous line ranges, one gzip part file
+    each; read in part-file name order, an hour's files give its lines in line order. A
+    rerun replaces exactly the hours it lands.
     """
     date, hour = ev.file_date(F.col("file_name")), ev.file_hour(F.col("file_name"))
     keyed = lines.select(
         "line_id", "value", "file_name",
         F.date_format(date, "yyyy").alias("year"), F.date_format(date, "MM").alias("month"),
         F.date_format(date, "dd").alias("day"), F.lpad(hour.cast("string"), 2, "0").alias("hour"))
-    (keyed.repartition(*BRONZE_PARTITIONS).sortWithinPartitions(*BRONZE_PARTITIONS, "line_id")
+    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (keyed.repartitionByRange(n, *BRONZE_PARTITIONS, "line_id").sortWithinPartitions(*BRONZE_PARTITIONS, "line_id")
      .select("value", *BRONZE_PARTITIONS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "gzip")
      .partitionBy(*BRONZE_PARTITIONS).text(bronze_root))
