@@ -8,6 +8,7 @@ for the few passes a fit makes and released afterwards.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -99,16 +100,26 @@ GRID_SCHEMA = T.StructType([
 ])
 
 
-def model_grid(spark: SparkSession, root: str, label: str = "viral") -> DataFrame:
-    """Six classifiers under three scalings on one split, ranked by class-1 F1."""
+def model_grid(spark: SparkSession, root: str, label: str = "viral", parallelism: int | None = None) -> DataFrame:
+    """Six classifiers under three scalings on one split, ranked by class-1 F1.
+
+    The 18 cells are independent fits on the same persisted split; like MLlib's tuning
+    estimators they are submitted from ``parallelism`` threads (default: the session's
+    cores), so small fits share the cluster instead of queueing.
+    """
     split = _persisted_split(spark, root, label, stratified=(label == "trending"))
-    rows = []
-    for scaler in models.SCALERS:
-        for model in models.MODELS:
-            _, scored = fit_and_score(split, label, model, scaler)
-            m = evaluation.binary_metrics_from_counts(
-                evaluation.confusion_counts(scored, F.col("pred"), F.col("label"))).first()
-            rows.append((model, scaler, float(m["f1"]), float(m["precision"]), float(m["recall"])))
+    split.count()
+
+    def cell(model: str, scaler: str) -> tuple:
+        _, scored = fit_and_score(split, label, model, scaler)
+        m = evaluation.binary_metrics_from_counts(
+            evaluation.confusion_counts(scored, F.col("pred"), F.col("label"))).first()
+        return model, scaler, float(m["f1"]), float(m["precision"]), float(m["recall"])
+
+    cells = [(model, scaler) for scaler in models.SCALERS for model in models.MODELS]
+    workers = parallelism or max(1, spark.sparkContext.defaultParallelism)
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        rows = list(pool.map(lambda c: cell(*c), cells))
     split.unpersist()
     grid = spark.createDataFrame(rows, GRID_SCHEMA)
     order = Window.orderBy(F.col("f1").desc(), F.col("model"), F.col("scaler"))
