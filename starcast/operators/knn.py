@@ -1,8 +1,8 @@
 """Exact k-nearest-neighbour classification without comparing every pair.
 
-Candidates come from a grid over the three inputs that vary most. A reference row
-farther than R from a query along any one input is farther than R in Euclidean
-distance, so once a query's k-th candidate lies within R and every cell of the box
+Candidates come from a grid over the three leading principal directions of the
+reference rows. A reference row farther than R from a query along any one of these
+unit directions is farther than R in Euclidean distance, so once a query's k-th candidate lies within R and every cell of the box
 q +- R has been searched, no unseen row can be closer: the answer is exact (ties broken
 by the reference row's (date, repo_id)).
 
@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -64,21 +66,31 @@ def nearest(reference: DataFrame, queries: DataFrame, k: int = K, cols: list[str
     per_vector = Window.partitionBy(*cols).orderBy("date", "repo_id")
     ref = reference.withColumn("_n", F.row_number().over(per_vector)).where(F.col("_n") <= k).drop("_n")
 
-    # Grid geometry from one aggregate: the inputs with the most distinct values (ties of
-    # a count such as stars = 0 cannot be split by any cell width), and their middle spread
-    # (a heavy tail must not set the finest cell width).
-    stats = ref.agg(F.count("*").alias("n"),
-                    *[F.approx_count_distinct(c).alias(f"nd_{c}") for c in cols],
-                    *[F.percentile_approx(c, [0.25, 0.75], 1000).alias(f"q_{c}") for c in cols],
-                    *[F.min(c).alias(f"lo_{c}") for c in cols], *[F.max(c).alias(f"hi_{c}") for c in cols]).first()
-    n_ref = stats["n"]
+    # Grid axes: the three leading principal directions of the reference rows, from one
+    # aggregate of co-moments (a 10 x 10 matrix). Each axis is a unit vector, so a row
+    # farther than R from the query along an axis is farther than R in distance.
+    n_ref = ref.count()
     if not n_ref:
         return spark.createDataFrame([], "qid long, dist double, r_date date, r_repo_id long, r_label int")
-    iqr = {c: (stats[f"q_{c}"][1] - stats[f"q_{c}"][0]) if stats[f"q_{c}"] else 0.0 for c in cols}
-    dims = sorted(cols, key=lambda c: (-stats[f"nd_{c}"], -iqr[c], c))[:GRID_DIMS]
-    span = max((stats[f"hi_{c}"] or 0.0) - (stats[f"lo_{c}"] or 0.0) for c in cols) or 1.0
-    middle = max(iqr[d] for d in dims) or span
-    base = max(middle / max(1.0, n_ref ** (1.0 / GRID_DIMS)), span / 2 ** 30)
+    pairs_ij = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    moments = ref.agg(*[F.covar_pop(cols[i], cols[j]).alias(f"c_{i}_{j}") for i, j in pairs_ij],
+                      *[F.min(c).alias(f"lo_{c}") for c in cols], *[F.max(c).alias(f"hi_{c}") for c in cols]).first()
+    cov = np.zeros((len(cols), len(cols)))
+    for i, j in pairs_ij:
+        cov[i, j] = cov[j, i] = moments[f"c_{i}_{j}"] or 0.0
+    _, vectors = np.linalg.eigh(cov)
+    axes = [vectors[:, -1 - a] for a in range(min(GRID_DIMS, len(cols)))]
+    dims = [f"_axis{a}" for a in range(len(axes))]
+
+    def project(df: DataFrame) -> DataFrame:
+        return df.select("*", *[sum((F.col(c) * F.lit(float(w)) for c, w in zip(cols, axis)), F.lit(0.0)).alias(d)
+                                for d, axis in zip(dims, axes)])
+
+    ref, queries = project(ref), project(queries)
+    spread = ref.agg(*[F.percentile_approx(d, [0.25, 0.75], 1000).alias(d) for d in dims]).first()
+    iqr = max((spread[d][1] - spread[d][0]) if spread[d] else 0.0 for d in dims)
+    span = math.sqrt(sum(((moments[f"hi_{c}"] or 0.0) - (moments[f"lo_{c}"] or 0.0)) ** 2 for c in cols)) or 1.0
+    base = max((iqr or span) / max(1.0, n_ref ** (1.0 / GRID_DIMS)), span / 2 ** 30)
     levels = max(1, int(math.ceil(math.log2(max(span * 4 / base, 2.0)))) + 1)
 
     # Every reference row keyed at every level (levels grow with log(span), not with rows).
@@ -90,8 +102,8 @@ def nearest(reference: DataFrame, queries: DataFrame, k: int = K, cols: list[str
                 .checkpoint())
     keys = ["level", *[f"c{i}" for i in range(len(dims))]]
 
-    pending = queries.select("qid", *[F.col(c).alias(f"q_{c}") for c in cols]).withColumn(
-        "radius", F.lit(base)).checkpoint()
+    pending = queries.select("qid", *[F.col(c).alias(f"q_{c}") for c in cols],
+                             *[F.col(d).alias(f"q_{d}") for d in dims]).withColumn("radius", F.lit(base)).checkpoint()
     results = []
     while True:
         level = F.least(F.greatest(F.ceil(F.log2(F.col("radius") / F.lit(base))), F.lit(0)),
