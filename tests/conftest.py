@@ -5,7 +5,6 @@ TEST_DATA_DIR names the folder holding sf0.001, sf0.01 and sf0.1.
 
 from __future__ import annotations
 
-import math
 import os
 import sys
 from pathlib import Path
@@ -31,15 +30,3 @@ def data_dir() -> Path:
 @pytest.fixture(scope="session")
 def sf001(data_dir) -> str:
     return str(data_dir / "sf0.01")
-
-
-def normalise(value):
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
-    return value
-
-
-def canonical(rows) -> list[tuple]:
-    """Rows as sorted tuples with doubles rounded to 6 places."""
-    out = [tuple(normalise(v) for v in row) for row in rows]
-    return sorted(out, key=lambda r: tuple((v is None, str(type(v)), v if v is not None else 0) for v in r))

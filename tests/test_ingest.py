@@ -9,7 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from conftest import canonical
+from support import canonical
 from starcast import schemas
 from starcast.functions import events as ev
 from starcast.operators import metrics, parsing
