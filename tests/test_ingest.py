@@ -96,3 +96,15 @@ def test_retention_removes_only_when_switched_on(spark, sf001):
     assert dry == want and tables.stored_days(spark, root) == set(days)
     gold_reports.retention_job(spark, root, "2026-03-01", enabled=True)
     assert tables.stored_days(spark, root) == {d for d in days if d >= dt.date(2026, 2, 21)}
+
+
+def test_scan_bronze_day_after_landing(spark, sf001):
+    bronze = tempfile.mkdtemp(prefix="starcast-test-")
+    lines = _lines(spark, sf001)
+    ingest.land_bronze(lines, bronze)
+    day = ingest.read_bronze(spark, bronze, "2026-03-04", "2026-03-04")
+    want = lines.where(F.col("file_name").startswith("2026-03-04-"))
+    assert sorted(r.value for r in day.collect()) == sorted(r.value for r in want.collect())
+    assert {r.date for r in day.select("date").distinct().collect()} == {dt.date(2026, 3, 4)}
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan
