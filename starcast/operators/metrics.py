@@ -10,12 +10,24 @@ from starcast import schemas
 from starcast.functions.events import COUNTED_EVENT_TYPES
 
 
-def earliest_name(name: str = "repo_name", created_at: str = "created_at") -> Column:
-    """Aggregate: the non-null name with the earliest created_at (null times last),
-    ties broken by the smallest name in binary order; null when every name is null."""
-    name, created_at = F.col(name), F.col(created_at)
-    key = F.when(name.isNotNull(), F.struct(created_at.isNull().alias("late"),
-                                           created_at.alias("ts"), name.alias("name")))
+def per_name_counts(silver: DataFrame) -> DataFrame:
+    """First step of gold: the five counts and the earliest time per (repo_id, date, name).
+
+    A plain hash aggregate (string grouping keys are fine there), so a repository with a
+    large share of all lines reduces to one partial row per task and name before the shuffle.
+    """
+    return (silver.where(F.col("repo_id").isNotNull())
+            .groupBy("repo_id", "date", "repo_name")
+            .agg(*event_counts(), F.min("created_at").alias("first_at")))
+
+
+def earliest_name() -> Column:
+    """Aggregate over per-name rows: the non-null name seen first (a name whose rows all lack
+    created_at sorts last), ties broken by the smallest name in binary order; null when
+    every name is null."""
+    key = F.when(F.col("repo_name").isNotNull(),
+                 F.struct(F.col("first_at").isNull().alias("late"), F.col("first_at").alias("ts"),
+                          F.col("repo_name").alias("name")))
     return F.min(key).getField("name")
 
 
@@ -27,21 +39,20 @@ def event_counts() -> list[Column]:
 def daily_metrics(silver: DataFrame) -> DataFrame:
     """Gold: one row per repository and archive day with at least one kept event.
 
-    A partial (map-side) aggregate runs before the single shuffle on (repo_id, date),
-    so a repository holding a large share of all lines costs one row per map task.
+    Two aggregates: counts per (repository, day, name) by hash, then per (repository, day)
+    over those few rows, where the earliest-name rule needs a struct minimum (which Spark
+    runs as a sort-based aggregate, so it only ever sorts the reduced rows).
     """
-    return (silver.where(F.col("repo_id").isNotNull())
-            .groupBy("repo_id", "date")
-            .agg(earliest_name().alias("repo_name"), *event_counts())
+    return (per_name_counts(silver).groupBy("repo_id", "date")
+            .agg(earliest_name().alias("repo_name"),
+                 *[F.sum(c).cast("long").alias(c) for c in COUNTED_EVENT_TYPES])
             .select(*schemas.GOLD_COLUMNS))
 
 
 def repo_names(silver: DataFrame) -> DataFrame:
     """Display name per repository and day, and how many distinct names it used."""
-    return (silver.where(F.col("repo_id").isNotNull())
-            .groupBy("repo_id", "date")
-            .agg(earliest_name().alias("repo_name"),
-                 F.count_distinct("repo_name").alias("names_seen"))
+    return (per_name_counts(silver).groupBy("repo_id", "date")
+            .agg(earliest_name().alias("repo_name"), F.count("repo_name").alias("names_seen"))
             .select("repo_id", "date", "repo_name", "names_seen"))
 
 

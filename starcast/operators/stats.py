@@ -21,12 +21,6 @@ from starcast.schemas import LABEL_COLUMNS, MODEL_INPUTS
 
 CORRELATION_COLUMNS = MODEL_INPUTS + ["activity_score"] + LABEL_COLUMNS
 
-LABEL_EXAMPLE_COLUMNS = {
-    "viral": ["repo_name", "stars", "avg_stars_7d", "star_velocity", "fork_ratio"],
-    "trending": ["repo_name", "stars", "avg_stars_7d", "star_velocity", "fork_ratio"],
-}
-
-
 def label_examples(training: DataFrame, k: int = 20) -> DataFrame:
     """The first k positives of each label by (date, repo_id)."""
     parts = []

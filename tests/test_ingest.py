@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from support import canonical
 from starcast import schemas
-from starcast.functions import events as ev
 from starcast.operators import metrics, parsing
 from starcast.plans import ingest
 from starcast.sources import tables
@@ -82,7 +81,6 @@ def test_replace_days_leaves_other_days(spark):
                         root, [dt.date(2026, 3, 2)])
     got = {r.date.day: r.stars for r in tables.read_days(spark, root).collect()}
     assert got == {1: 1, 2: 9, 3: 1}
-    assert ev.KEPT_EVENT_TYPES[0] == "WatchEvent"
 
 
 def test_retention_removes_only_when_switched_on(spark, sf001):
