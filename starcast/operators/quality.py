@@ -129,6 +129,27 @@ def late_file_arrivals(lines: DataFrame, run_hour_utc: int = 6) -> DataFrame:
                     ((arrived_us - hour_end_us) / F.lit(3_600_000_000.0)).alias("hours_late"), "lines"))
 
 
+def arrival_delay_profile(lines: DataFrame, run_hour_utc: int = 6, accuracy: int = 10_000) -> DataFrame:
+    """Per archive day: how long after the end of their hour the files landed.
+
+    files, the median, 90th percentile and largest delay in hours (file arrival = latest
+    arrived_at of its lines), and late_files = files that landed after the day's run started
+    (06:00 UTC the next day). Two small aggregates: per file, then per day.
+    """
+    per_file = lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+    date, hour = ev.file_date(F.col("file_name")), ev.file_hour(F.col("file_name"))
+    arrived_us = F.unix_micros(F.col("arrived_at"))
+    hour_end_us = ev.utc_hour_start_seconds(date, hour) * 1_000_000 + 3_600_000_000
+    run_start_us = (F.unix_date(date).cast("long") + 1) * 86_400_000_000 + run_hour_utc * 3_600_000_000
+    delays = per_file.select(date.alias("date"), ((arrived_us - hour_end_us) / F.lit(3_600_000_000.0)).alias("delay"),
+                             (arrived_us > run_start_us).alias("late"))
+    q = F.percentile_approx("delay", [0.5, 0.9], accuracy)
+    return (delays.groupBy("date").agg(F.count("*").alias("files"), q.alias("_q"), F.max("delay").alias("max_delay_hours"),
+                                      F.count_if("late").alias("late_files"))
+            .select("date", "files", F.col("_q")[0].alias("p50_delay_hours"), F.col("_q")[1].alias("p90_delay_hours"),
+                    "max_delay_hours", "late_files"))
+
+
 def late_events(silver: DataFrame) -> DataFrame:
     """Kept events created on another UTC day than the file that carried them."""
     created_date = ev.utc_date(F.col("created_at"))

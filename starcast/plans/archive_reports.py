@@ -98,6 +98,12 @@ def late_file_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_file_arrivals(read_event_lines(spark, root))
 
 
+def arrival_delay_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per archive day, how late its hour files landed (median, p90, max) and how many
+    landed after the daily run had started."""
+    return quality.arrival_delay_profile(read_event_lines(spark, root))
+
+
 def late_events(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_events(silver(spark, root))
 

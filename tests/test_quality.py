@@ -57,3 +57,14 @@ def test_renames_repeats_and_late_events(spark):
     assert [(r.line_id, r.created_date, r.lag_seconds) for r in late] == [(3, dt.date(2026, 3, 1), 30)]
     summary = quality.data_quality_summary(classified).first()
     assert (summary.kept, summary.repeated, summary.late_created) == (5, 1, 1)
+
+
+def test_arrival_delay_profile_agrees_with_late_files(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/event_lines.parquet")
+    profile = quality.arrival_delay_profile(lines).collect()
+    late = quality.late_file_arrivals(lines).collect()
+    assert sum(r.late_files for r in profile) == len(late)
+    assert sum(r.files for r in profile) == lines.select("file_name").distinct().count()
+    worst = max(r.max_delay_hours for r in profile)
+    assert abs(worst - max(r.hours_late for r in late)) < 1e-9
+    assert all(r.p50_delay_hours <= r.p90_delay_hours <= r.max_delay_hours for r in profile)
