@@ -33,6 +33,7 @@ def label_examples(training: DataFrame, k: int = 20) -> DataFrame:
 
 
 def zero_activity_counts(training: DataFrame) -> DataFrame:
+    """Training rows, rows with no stars and rows with no development activity."""
     return training.agg(F.count("*").alias("rows"), F.count_if(F.col("stars") == 0).alias("zero_stars"),
                         F.count_if(F.col("activity_score") == 0).alias("zero_activity"))
 

@@ -17,6 +17,7 @@ def scored(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_ranges(spark: SparkSession, root: str, min_stars: int = 0, max_stars: int | None = None,
                   min_forks: int = 0, max_forks: int | None = None) -> DataFrame:
+    """Scored repositories whose stars and forks lie inside the inclusive ranges."""
     return ranking.range_filter(scored(spark, root), min_stars, max_stars, min_forks, max_forks)
 
 

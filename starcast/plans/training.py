@@ -126,8 +126,9 @@ def model_grid(spark: SparkSession, root: str, label: str = "viral", parallelism
     return grid.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
-def models_root(spark: SparkSession, root: str | None) -> str:
-    return root or scratch_path(spark, "models")
+def models_root(spark: SparkSession, store: str | None) -> str:
+    """The model store to use: ``store``, or a new folder under the checkpoint root."""
+    return store or scratch_path(spark, "models")
 
 
 RETRAIN_SCHEMA = T.StructType([
@@ -207,6 +208,7 @@ def run_retrain_trending(spark: SparkSession, gold: DataFrame, run_day, store: s
 
 
 def retrain_trending(spark: SparkSession, root: str, run_day=DEFAULT_RUN_DAY, store: str | None = None) -> DataFrame:
+    """The trending model's retrain (boosted trees, unscaled, 0.99 cut); one summary row."""
     result = run_retrain_trending(spark, read_repo_daily(spark, root), run_day, models_root(spark, store))
     return spark.createDataFrame([tuple(result[f.name] for f in RETRAIN_TRENDING_SCHEMA.fields)],
                                  RETRAIN_TRENDING_SCHEMA)
