@@ -1,17 +1,17 @@
 """Exact k-nearest-neighbour classification without comparing every pair.
 
-Candidates come from a grid over the three leading principal directions of the
-reference rows. A reference row farther than R from a query along any one of these
-unit directions is farther than R in Euclidean distance, so once a query's k-th candidate lies within R and every cell of the box
-q +- R has been searched, no unseen row can be closer: the answer is exact (ties broken
-by the reference row's (date, repo_id)).
+Candidates come from a grid over the three leading principal directions of the known
+rows. A known row farther than R from a query along any one of these unit directions is
+farther than R in Euclidean distance, so once a query's k-th candidate lies within R and
+every cell of the box q +- R has been searched, no unseen row can be closer: the answer
+is exact (ties broken by the known row's (date, repo_id)).
 
-The grid has levels of doubling cell width. Each reference row is keyed once per level;
+The grid has levels of doubling cell width. Each known row is keyed once per level;
 a query probes the cells of its box at the finest level whose cells are at least R
 wide (at most 3 per input), so every probe is an equi-join on (level, cell). The first
 round uses the finest level; a query left unsettled searches again with R set to its
 current k-th distance (an upper bound on the true one, so it settles then), or with R
-four times larger when it has fewer than k candidates. Repeated reference vectors are folded
+four times larger when it has fewer than k candidates. Repeated known vectors are folded
 first, keeping each vector's k smallest keys, so clusters of identical rows cost one
 candidate each.
 """
@@ -57,16 +57,16 @@ def _cell(x: Column, width: Column) -> Column:
     return F.floor(x / width).cast("long")
 
 
-def nearest(reference: DataFrame, queries: DataFrame, k: int = K, cols: list[str] | None = None) -> DataFrame:
-    """For every query row (``qid`` plus inputs), its k nearest reference rows
+def nearest(known: DataFrame, queries: DataFrame, k: int = K, cols: list[str] | None = None) -> DataFrame:
+    """For every query row (``qid`` plus inputs), its k nearest known rows
     (``date``, ``repo_id``, ``label`` plus inputs): qid, dist, r_date, r_repo_id, r_label."""
     cols = cols or MODEL_INPUTS
-    spark = reference.sparkSession
+    spark = known.sparkSession
     checkpoint_root(spark)
     per_vector = Window.partitionBy(*cols).orderBy("date", "repo_id")
-    ref = reference.withColumn("_n", F.row_number().over(per_vector)).where(F.col("_n") <= k).drop("_n")
+    ref = known.withColumn("_n", F.row_number().over(per_vector)).where(F.col("_n") <= k).drop("_n")
 
-    # Grid axes: the three leading principal directions of the reference rows, from one
+    # Grid axes: the three leading principal directions of the known rows, from one
     # aggregate of co-moments (a 10 x 10 matrix). Each axis is a unit vector, so a row
     # farther than R from the query along an axis is farther than R in distance.
     n_ref = ref.count()
@@ -93,7 +93,7 @@ def nearest(reference: DataFrame, queries: DataFrame, k: int = K, cols: list[str
     base = max((iqr or span) / max(1.0, n_ref ** (1.0 / GRID_DIMS)), span / 2 ** 30)
     levels = max(1, int(math.ceil(math.log2(max(span * 4 / base, 2.0)))) + 1)
 
-    # Every reference row keyed at every level (levels grow with log(span), not with rows).
+    # Every known row keyed at every level (levels grow with log(span), not with rows).
     ref_side = (ref.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
                 .withColumn("width", F.lit(base) * F.pow(F.lit(2.0), F.col("level")))
                 .select("level", *[_cell(F.col(d), F.col("width")).alias(f"c{i}") for i, d in enumerate(dims)],
