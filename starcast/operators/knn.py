@@ -8,7 +8,7 @@ is exact (ties broken by the known row's (date, repo_id)).
 
 The grid has levels of doubling cell width. Each known row is keyed once per level;
 a query probes the cells of its box at the finest level whose cells are at least R
-wide (at most 3 per input), so every probe is an equi-join on (level, cell). The first
+wide (at most 3 per axis), so every probe is an equi-join on (level, cell). The first
 round uses the finest level; a query left unsettled searches again with R set to its
 current k-th distance (an upper bound on the true one, so it settles then), or with R
 four times larger when it has fewer than k candidates. Repeated known vectors are folded
