@@ -108,3 +108,11 @@ def test_file_name_day_and_hour(spark, name, expected):
     from starcast.functions import events as ev
     row = spark.range(1).select(ev.file_date(F.lit(name)).alias("d"), ev.file_hour(F.lit(name)).alias("h")).first()
     assert (row.d, row.h) == expected
+
+
+def test_each_line_is_parsed_once(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/event_lines.parquet").repartition(4)
+    silver = parsing.silver_events(lines)
+    plan = silver._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count('concat({"x":') == 1
+    assert plan.index("Filter") < plan.index("Generate")
