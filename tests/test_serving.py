@@ -56,3 +56,11 @@ def test_global_rank_is_dense_and_ordered(spark):
     want = sorted(((-r.viral_prob, r.repo_id) for r in df.collect()))
     assert [g[0] for g in got] == list(range(1, 1001))
     assert [g[1] for g in got] == [w[1] for w in want]
+
+
+def test_top_lists_plan_without_full_sorts(spark, sf001):
+    from starcast.plans import gold_reports, serving
+    top = serving.top_viral(spark, sf001)
+    assert "TakeOrderedAndProject" in top._jdf.queryExecution().executedPlan().toString()
+    board = gold_reports.daily_leaderboard(spark, sf001)
+    assert "WindowGroupLimit" in board._jdf.queryExecution().executedPlan().toString()
