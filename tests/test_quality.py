@@ -68,3 +68,10 @@ def test_arrival_delay_profile_agrees_with_late_files(spark, sf001):
     worst = max(r.max_delay_hours for r in profile)
     assert abs(worst - max(r.hours_late for r in late)) < 1e-9
     assert all(r.p50_delay_hours <= r.p90_delay_hours <= r.max_delay_hours for r in profile)
+
+
+def test_late_file_report_never_reads_line_text(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/event_lines.parquet")
+    plan = quality.late_file_arrivals(lines)._jdf.queryExecution().executedPlan().toString()
+    read_schema = [line for line in plan.split("\n") if "ReadSchema" in line]
+    assert read_schema and all("value" not in line.split("ReadSchema")[1] for line in read_schema)
