@@ -260,12 +260,13 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   result: str = "repeats") -> DataFrame:
+                   result: str = "repeats", whole_characters: bool = False) -> DataFrame:
     """``docs`` with a struct ``result``: ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes ``kept``.
 
     Strings are compared on the texts as given, never across documents. Null texts count as
     empty. Rows without an id are left whole and match nothing; rows that share an id don't
-    match each other. Kept bytes may start or end inside a character.
+    match each other. A range may start or end inside a character; its other bytes stay, unless
+    ``whole_characters`` asks for bytes that are text.
     """
     id_, version, spans = (free_name(docs, n) for n in ("_id", "_version", "_spans"))
     found = repeated_spans(docs, id_col, text_col).groupBy(F.col("id").alias(id_), F.col("version").alias(version)).agg(
@@ -282,8 +283,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     n += 1
                     kept.append(raw[at:r[0]])
                 end = at = max(end, r[1])
-            kept = b"".join([*kept, raw[at:]])
-            out.append((len(raw), len(raw) - len(kept), n, kept))
+            kept.append(raw[at:])
+            if whole_characters and n:
+                kept = [part.decode("utf-8", "ignore").encode() for part in kept]
+            removed = len(raw) - sum(map(len, kept))
+            out.append((len(raw), removed, n, b"".join(kept)))
         columns = list(zip(*out)) or [[], [], [], []]
         return pa.StructArray.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
