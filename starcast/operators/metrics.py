@@ -71,13 +71,16 @@ def distinct_stargazers(silver: DataFrame) -> DataFrame:
             .select("repo_id", "date", "stars", "stargazers", "null_actor_stars"))
 
 
-def approx_distinct_stargazers(silver: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Distinct stargazers estimated with HyperLogLog++: fixed memory per group,
-    mergeable partial sketches, no shuffle of the actor ids themselves."""
+def approx_distinct_stargazers(silver: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Distinct stargazers estimated by mergeable sketches with 2^lg_k cells.
+
+    A sketch of a few ids is a few bytes and exact; only very popular repositories grow one to
+    full size, with an error of about 1.04 / sqrt(2^lg_k)."""
     stars = silver.where((F.col("event_type") == "WatchEvent") & F.col("repo_id").isNotNull())
     return (stars.groupBy("repo_id", "date")
             .agg(F.count("*").alias("stars"),
-                 F.approx_count_distinct("actor_id", relative_sd).alias("stargazers_approx"))
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("actor_id", lg_k)), F.lit(0))
+                 .cast("long").alias("stargazers_approx"))
             .select("repo_id", "date", "stars", "stargazers_approx"))
 
 

@@ -84,21 +84,21 @@ def build_pipeline(model: str, scaler: str, n_train: int, max_iter: int | None =
     return Pipeline(stages=stages)
 
 
-ROWS_PER_FIT_PARTITION = 200_000
+FIT_PARTITIONS = 4
 
 
-def fit(train: DataFrame, label: str, model: str, scaler: str, max_iter: int | None = None) -> PipelineModel:
+def fit(train: DataFrame, label: str, model: str, scaler: str, max_iter: int | None = None,
+        partitions: int = FIT_PARTITIONS) -> PipelineModel:
     """Fit scaler and classifier on the training rows.
 
-    Iterative solvers make one distributed pass per iteration, so the rows are held in a
-    number of partitions proportional to their count: a downsampled set of a few thousand
-    rows is one task per pass, a large one still spreads over the cluster.
+    Iterative solvers make one distributed pass per iteration over ``partitions`` tasks; raise
+    it for large training sets. Rows are dealt by key and sorted, and forests draw their samples
+    per partition, so the same rows give the same model on any cluster.
     """
     weighted = with_weights(train, label, model)
     n = weighted.count()
-    parts = max(1, min(weighted.sparkSession.sparkContext.defaultParallelism,
-                       -(-n // ROWS_PER_FIT_PARTITION)))
-    prepared = weighted.repartition(parts).persist()
+    key = [c for c in ("repo_id", "date") if c in weighted.columns]
+    prepared = weighted.repartition(partitions, *key).sortWithinPartitions(*key).persist()
     fitted = build_pipeline(model, scaler, n, max_iter).fit(prepared)
     prepared.unpersist()
     return fitted

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from starcast.functions import events as ev
 from starcast.functions.events import KEPT_EVENT_TYPES
@@ -17,19 +16,14 @@ def _kept() -> F.Column:
 def data_quality_summary(classified: DataFrame) -> DataFrame:
     """Per archive day: lines by outcome and, among kept rows, null, late and repeated fields.
 
-    One pass over the parsed lines. Repeats are numbered by a window over (day, event id)
-    in line order; a line without an id (or not kept) gets a key of its own, so no group
-    ever gathers the id-less lines. Partial counts per (day, file) then roll up to the day.
+    Lines are counted by (day, file, event id) first, so a busy id shrinks before it is shuffled;
+    an event id's repeats are its lines of the day less one. Lines that are not kept, or have no
+    id, are counted together and repeat nothing.
     """
     o = F.col("outcome")
     kept = _kept()
-    has_id = kept & F.col("event_id").isNotNull()
-    key = F.when(has_id, F.concat(F.lit("id:"), F.col("event_id"))).otherwise(
-        F.concat(F.lit("line:"), F.col("line_id").cast("string")))
-    numbered = classified.withColumn(
-        "_copy", F.row_number().over(Window.partitionBy("date", key).orderBy("line_id")))
     late = kept & F.col("created_at").isNotNull() & (ev.utc_date(F.col("created_at")) != F.col("date"))
-    per_file = numbered.groupBy("date", "file_name").agg(
+    per_id = classified.groupBy("date", "file_name", F.when(kept, F.col("event_id")).alias("id")).agg(
         F.count("*").alias("lines"),
         *[F.count_if(o == name).alias(name) for name in ev.OUTCOMES],
         F.count_if(kept & F.col("repo_id").isNull()).alias("null_repo_id"),
@@ -37,12 +31,16 @@ def data_quality_summary(classified: DataFrame) -> DataFrame:
         F.count_if(kept & F.col("actor_id").isNull()).alias("null_actor_id"),
         F.count_if(kept & F.col("created_at").isNull()).alias("null_created_at"),
         F.count_if(late).alias("late_created"),
-        F.count_if(has_id & (F.col("_copy") > 1)).alias("repeated"),
     )
     sums = ["lines", *ev.OUTCOMES, "null_repo_id", "null_repo_name", "null_actor_id", "null_created_at",
-            "late_created", "repeated"]
-    per_day = per_file.groupBy("date").agg(F.count("*").alias("files"),
-                                           *[F.sum(c).cast("long").alias(c) for c in sums])
+            "late_created"]
+    per_file = per_id.groupBy("date", "file_name").agg(*[F.sum(c).alias(c) for c in sums])
+    repeated = (per_id.where(F.col("id").isNotNull()).groupBy("date", "id").agg((F.sum("lines") - 1).alias("again"))
+                .groupBy(F.col("date").alias("day")).agg(F.sum("again").alias("repeated")))
+    per_day = (per_file.groupBy("date").agg(F.count("*").alias("files"), *[F.sum(c).cast("long").alias(c) for c in sums])
+               # One row per day on either side.
+               .join(F.broadcast(repeated), F.col("date").eqNullSafe(F.col("day")), "left")
+               .withColumn("repeated", F.coalesce("repeated", F.lit(0)).cast("long")))
     return per_day.select("date", "files", "lines", "blank", "invalid_json", "not_object", "missing_key",
                           "other_type", "kept", "null_repo_id", "null_repo_name", "null_actor_id",
                           "null_created_at", "late_created", "repeated")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from starcast.functions import features as fx
+from starcast.session import checkpoint_root
 
 DASHBOARD_TOP = 50
 LEADERBOARD_TOP = 10
@@ -40,12 +41,16 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     Range partitioning sorts the rows across tasks; each task numbers its own rows with
     ``monotonically_increasing_id`` (partition index in the high bits, position in the low
     bits); per-partition row counts (one row per partition) give every partition's offset,
-    which reaches the rows through a broadcast of that tiny table.
+    which reaches the rows through a broadcast of that tiny table. The partitioned rows are
+    checkpointed: range borders are sampled anew on every run, so rows and counts must come
+    from the same one.
     """
+    checkpoint_root(df.sparkSession)
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     local = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
              .withColumn("_pid", F.spark_partition_id())
-             .withColumn("_local", F.monotonically_increasing_id() - (F.col("_pid").cast("long") * F.lit(1 << 33))))
+             .withColumn("_local", F.monotonically_increasing_id() - (F.col("_pid").cast("long") * F.lit(1 << 33)))
+             .checkpoint())
     counts = local.groupBy("_pid").agg(F.count("*").alias("_n"))
     offsets = counts.select(
         "_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))

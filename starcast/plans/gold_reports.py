@@ -157,13 +157,15 @@ def downsample_negatives(spark: SparkSession, root: str, label: str = "viral",
     return sampling.downsample_negatives(training_set(spark, root), label, fraction, seed)
 
 
-def train_test_split(spark: SparkSession, root: str, label: str = "viral") -> DataFrame:
-    sampled = sampling.downsample_negatives(training_set(spark, root), label)
-    return sampling.with_test_flag(sampled).select("repo_id", "date", "viral", "trending", "is_test")
+def train_test_split(spark: SparkSession, root: str, label: str = "viral",
+                     test_fraction: float = sampling.TEST_FRACTION, seed: int = sampling.SEED) -> DataFrame:
+    sampled = sampling.downsample_negatives(training_set(spark, root), label, seed=seed)
+    return sampling.with_test_flag(sampled, test_fraction, seed).select("repo_id", "date", "viral", "trending", "is_test")
 
 
-def stratified_split(spark: SparkSession, root: str, label: str = "trending") -> DataFrame:
-    sampled = sampling.downsample_negatives(training_set(spark, root), label)
-    split = sampling.with_stratified_test_flag(sampled, label)
+def stratified_split(spark: SparkSession, root: str, label: str = "trending",
+                     test_fraction: float = sampling.TEST_FRACTION, seed: int = sampling.SEED) -> DataFrame:
+    sampled = sampling.downsample_negatives(training_set(spark, root), label, seed=seed)
+    split = sampling.with_stratified_test_flag(sampled, label, test_fraction, seed)
     return split.select("repo_id", "date", F.col(label).cast("int").alias("label"), "is_test")
 

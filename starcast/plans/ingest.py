@@ -92,7 +92,7 @@ def ingest_days(lines: DataFrame, first, last, warehouse: str, purge: bool = Fal
     """
     spark = lines.sparkSession
     days = _days(first, last)
-    in_range = lines.where(ev.file_date(F.col("file_name")).isin(days))
+    in_range = lines.where(ev.file_date(F.col("file_name")).between(F.lit(days[0]), F.lit(days[-1])))
     classified = parsing.classify_lines(in_range)
     rejected = F.col("outcome").isin("invalid_json", "not_object", "missing_key")
     staged = scratch_path(spark, "classified")
@@ -146,17 +146,25 @@ def run_daily_ingest(lines: DataFrame, day, warehouse: str, purge: bool = False,
     return ingest_days(lines, day, day, warehouse, purge, bronze_root)
 
 
-def rebuild_gold_from_silver(spark: SparkSession, first, last, warehouse: str) -> set[dt.date]:
-    """Recount gold of [first, last] from stored silver (no raw lines needed)."""
+def rebuild_gold_from_silver(spark: SparkSession, first, last, warehouse: str) -> dict:
+    """Recount gold of [first, last] from stored silver (no raw lines needed).
+
+    Days without stored silver, such as purged ones, keep the gold they have. Returns the days
+    rebuilt and the days skipped.
+    """
     days = _days(first, last)
-    silver = tables.read_days(spark, f"{warehouse}/silver", days[0], days[-1], SILVER_STORED)
-    return tables.replace_days(metrics.daily_metrics(silver), f"{warehouse}/gold", days)
+    stored = tables.stored_days(spark, f"{warehouse}/silver")
+    rebuilt = [d for d in days if d in stored]
+    if rebuilt:
+        silver = tables.read_days(spark, f"{warehouse}/silver", rebuilt[0], rebuilt[-1], SILVER_STORED)
+        tables.replace_days(metrics.daily_metrics(silver), f"{warehouse}/gold", rebuilt)
+    return {"rebuilt": rebuilt, "skipped": [d for d in days if d not in stored]}
 
 
 def daily_ingest(spark: SparkSession, root: str, day=DEFAULT_DAY, warehouse: str | None = None) -> DataFrame:
     """Run the daily ingest of ``day`` from the archive lines; returns that day's gold."""
     warehouse = warehouse or scratch_path(spark, "warehouse")
-    run_daily_ingest(read_event_lines(spark, root), day, warehouse)
+    run_daily_ingest(read_event_lines(spark, root, as_date(day), as_date(day)), day, warehouse)
     return read_gold(spark, warehouse, as_date(day), as_date(day))
 
 
@@ -164,7 +172,7 @@ def backfill(spark: SparkSession, root: str, first=DEFAULT_RANGE[0], last=DEFAUL
              warehouse: str | None = None) -> DataFrame:
     """Run the ingest over an inclusive range of days as one job; returns the range's gold."""
     warehouse = warehouse or scratch_path(spark, "warehouse")
-    ingest_days(read_event_lines(spark, root), first, last, warehouse)
+    ingest_days(read_event_lines(spark, root, as_date(first), as_date(last)), first, last, warehouse)
     return read_gold(spark, warehouse, as_date(first), as_date(last))
 
 

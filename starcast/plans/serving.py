@@ -25,8 +25,9 @@ def filter_bounds(spark: SparkSession, root: str) -> DataFrame:
     return ranking.filter_bounds(scored(spark, root))
 
 
-def dashboard_kpis(spark: SparkSession, root: str, t: float = fx.PREDICTION_THRESHOLD) -> DataFrame:
-    return ranking.dashboard_kpis(scored(spark, root), t)
+def dashboard_kpis(spark: SparkSession, root: str, t: float = fx.PREDICTION_THRESHOLD, **bounds) -> DataFrame:
+    """The headline counts; ``bounds`` are those of ``filter_ranges``, as in the lists below."""
+    return ranking.dashboard_kpis(scored(spark, root), t, **bounds)
 
 
 def rank_predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -34,16 +35,16 @@ def rank_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_viral(spark: SparkSession, root: str, t: float = fx.PREDICTION_THRESHOLD,
-              sort_key: str = "viral_prob") -> DataFrame:
-    return ranking.top_viral(scored(spark, root), t, sort_key)
+              sort_key: str = "viral_prob", **bounds) -> DataFrame:
+    return ranking.top_viral(scored(spark, root), t, sort_key, **bounds)
 
 
-def top_trending(spark: SparkSession, root: str, t: float = fx.PREDICTION_THRESHOLD) -> DataFrame:
-    return ranking.top_trending(scored(spark, root), t)
+def top_trending(spark: SparkSession, root: str, t: float = fx.PREDICTION_THRESHOLD, **bounds) -> DataFrame:
+    return ranking.top_trending(scored(spark, root), t, **bounds)
 
 
-def top_hot(spark: SparkSession, root: str, t: float = fx.PREDICTION_THRESHOLD) -> DataFrame:
-    return ranking.top_hot(scored(spark, root), t)
+def top_hot(spark: SparkSession, root: str, t: float = fx.PREDICTION_THRESHOLD, **bounds) -> DataFrame:
+    return ranking.top_hot(scored(spark, root), t, **bounds)
 
 
 def card_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -57,8 +58,11 @@ def threshold_predictions(spark: SparkSession, root: str, t: float = fx.PREDICTI
 def archive_gold_for_days(spark: SparkSession, root: str, days) -> DataFrame:
     """Gold of the given archive days from the raw lines; the day filter is on the file
     name, so lines of other days are dropped before any JSON is parsed."""
-    lines = read_event_lines(spark, root)
-    wanted = lines.where(ev.file_date(F.col("file_name")).isin(list(days)))
+    days = sorted(days)
+    if not days:
+        return metrics.daily_metrics(parsing.silver_events(read_event_lines(spark, root).limit(0)))
+    lines = read_event_lines(spark, root, days[0], days[-1])
+    wanted = lines.where(ev.file_date(F.col("file_name")).isin(days))
     return metrics.daily_metrics(parsing.silver_events(wanted))
 
 

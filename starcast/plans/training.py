@@ -142,8 +142,9 @@ def run_retrain(spark: SparkSession, gold: DataFrame, run_day, store: str, label
                 name: str = VIRAL_MODEL, f1_gate: bool = False, retention_root: str | None = None) -> dict:
     """Eligible days to features and labels, sample, split, min-max + MLP, F1, save.
 
-    Fails when fewer than 10 dates are stored. With ``f1_gate`` the new version replaces
-    ``latest`` only if its F1 beats the current latest's on the same test rows. With
+    Fails when fewer than 10 dates are stored. With ``f1_gate`` the new version is saved only
+    if its F1 beats the current model's on the same test rows; otherwise scoring goes on with
+    the current one, and ``saved`` is false in the result. With
     ``retention_root`` (a day-partitioned gold table) days older than run_day - 8 are
     removed after training.
     """
@@ -157,22 +158,23 @@ def run_retrain(spark: SparkSession, gold: DataFrame, run_day, store: str, label
         F.count_if(F.col("is_test") & (F.col(label) == 1)).alias("test_positives")).first()
     f1 = evaluation.binary_metrics_from_counts(
         evaluation.confusion_counts(scored, F.col("pred"), F.col("label"))).first()["f1"]
-    replace_latest = True
+    accepted = True
     if f1_gate:
         current = model_store.load_newest(spark, store, name)
         if current is not None:
             old = models.score(current, split.where(F.col("is_test")), ["repo_id", F.col(label).alias("label")])
             old_f1 = evaluation.binary_metrics_from_counts(
                 evaluation.confusion_counts(old, F.col("pred"), F.col("label"))).first()["f1"]
-            replace_latest = f1 > old_f1
-    model_store.save_version(fitted, store, name, version, as_latest=replace_latest)
+            accepted = f1 > old_f1
+    if accepted:
+        model_store.save_version(fitted, store, name, version)
     split.unpersist()
     if retention_root:
         cutoff = as_date(run_day) - dt.timedelta(days=8)
         drop_days(spark, retention_root, [d for d in stored_days(spark, retention_root) if d < cutoff])
     return {"version": version, "train_rows": counts["train_rows"], "test_rows": counts["test_rows"],
             "train_positives": counts["train_positives"], "test_positives": counts["test_positives"],
-            "f1": float(f1)}
+            "f1": float(f1), "saved": accepted}
 
 
 def retrain(spark: SparkSession, root: str, run_day=DEFAULT_RUN_DAY, store: str | None = None) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,8 +38,8 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at storage every executor can reach. Only when
-    it is unset (a local run or a test) is a fresh local folder created and set.
+    On a cluster this setting points at storage every executor can reach. When it is unset, a
+    folder beside the session's tables serves instead, since all executors write there too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -49,7 +48,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        root = tempfile.mkdtemp(prefix="starcast-ckpt-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

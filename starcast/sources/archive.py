@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcast import schemas
 
@@ -16,23 +19,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer scan tasks than the session's cores.
+# How many tasks parse the archive lines. Unset, the files' own splits decide; set it when an
+# archive is stored as a few large row groups, since parsing costs far more than scanning.
+PARSE_PARTITIONS = "spark.starcast.parsePartitions"
 
-    Parsing costs far more than scanning, so a small table stored as one Parquet row group
-    would otherwise be parsed by a single task. Large inputs already split into many scan
-    tasks and are left as they are (no shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
 
+def read_event_lines(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+    """Raw archive lines: line_id, file_name, arrived_at, value.
 
-def read_event_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Raw archive lines: line_id, file_name, arrived_at, value."""
+    ``first`` and ``last`` (days, inclusive) bound the file names. File names start with their
+    day, so the bounds reach the scan, which then skips the row groups of other days.
+    """
     lines = read_table(spark, root, "event_lines").select(*[f.name for f in schemas.EVENT_LINES.fields])
-    return spread_small_input(lines)
+    if first is not None:
+        lines = lines.where(F.col("file_name") >= F.lit(str(first)))
+    if last is not None:
+        lines = lines.where(F.col("file_name") < F.lit(str(last + dt.timedelta(days=1))))
+    parts = spark.conf.get(PARSE_PARTITIONS, None)
+    return lines.repartition(int(parts)) if parts else lines
 
 
 def read_repo_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -67,7 +67,8 @@ def replace_days(df: DataFrame, root: str, days, date_col: str = "date") -> set[
     wanted = sorted({d for d in days})
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     rows = df.where(F.col(date_col).isin(wanted)) if wanted else df.limit(0)
-    (with_day_partitions(rows, date_col).drop(date_col).write
+    # Rebalanced by day, a day's rows come in a few files of even size rather than one from every task.
+    (with_day_partitions(rows, date_col).drop(date_col).hint("rebalance", *DAY_PARTITIONS).write
      .mode("overwrite").partitionBy(*DAY_PARTITIONS).parquet(staging))
     fs, _ = _fs(spark, root)
     jvm = spark.sparkContext._jvm

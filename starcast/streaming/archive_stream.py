@@ -111,16 +111,20 @@ def run_viral_alerts(spark: SparkSession, landing: str, out_root: str, checkpoin
     ranked (a per-task pre-limited window), so a very busy repository never gathers all
     its stars in one task.
     """
-    counts_root, alerts_root = f"{out_root}/counts", f"{out_root}/alerts"
+    stars_root, counts_root, alerts_root = (f"{out_root}/{name}" for name in ("stars", "counts", "alerts"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stars = (parsing.classify_lines(batch)
-                 .where((F.col("outcome") == "kept") & (F.col("event_type") == "WatchEvent")
-                        & F.col("repo_id").isNotNull())
-                 .select("repo_id", "date", "line_id", "arrived_at"))
+        # Written once, the parsed stars serve the counts, the days and the ranks below.
+        (parsing.classify_lines(batch)
+         .where((F.col("outcome") == "kept") & (F.col("event_type") == "WatchEvent") & F.col("repo_id").isNotNull())
+         .select("repo_id", "date", "line_id", "arrived_at")
+         .write.mode("overwrite").parquet(_batch_path(stars_root, batch_id)))
+        stars = spark.read.parquet(_batch_path(stars_root, batch_id))
         per_key = stars.groupBy("repo_id", "date").agg(F.count("*").alias("n"))
-        per_key.write.mode("overwrite").parquet(_batch_path(counts_root, batch_id))
-        touched = [r[0] for r in per_key.select("date").distinct().collect()]
+        per_key.write.mode("overwrite").partitionBy("date").parquet(_batch_path(counts_root, batch_id))
+        touched = [r[0] for r in stars.select("date").distinct().collect()]
+        if not touched:
+            return
         if tables.path_exists(spark, counts_root):
             earlier = (spark.read.parquet(counts_root).where((F.col("batch") < batch_id) & F.col("date").isin(touched))
                        .groupBy("repo_id", "date").agg(F.sum("n").alias("before")))
@@ -159,10 +163,16 @@ def _combined_gold(spark: SparkSession, stored_gold: DataFrame, warehouse: str)
 
 def upsert_training_days(spark: SparkSession, gold: DataFrame, training_root: str, days,
                          history_days: int = 7, horizon_days: int = 2) -> list:
-    """Recompute the training rows of the dates that depend on ``days`` (each D-2..D+7)
-    and replace those dates' partitions; eligibility comes from every stored date."""
-    affected = sorted({d + dt.timedelta(days=k) for d in days for k in range(-horizon_days, history_days + 1)})
-    eligible = features.eligible_dates(gold, history_days, horizon_days)
+    """Recompute the training rows of the dates that depend on ``days`` and replace those
+    dates' partitions.
+
+    These are the dates D-2..D+7 of each day, and every date whose eligibility changed: it goes by
+    position among all stored dates, so a new day can move dates far from it in or out.
+    """
+    eligible = features.eligible_dates(gold, history_days, horizon_days).select("date")
+    moved = {r[0] for r in eligible.collect()} ^ tables.stored_days(gold.sparkSession, training_root)
+    near = {d + dt.timedelta(days=k) for d in days for k in range(-horizon_days, history_days + 1)}
+    affected = sorted(near | moved)
     lo = affected[0] - dt.timedelta(days=history_days)
     hi = affected[-1] + dt.timedelta(days=horizon_days)
     local = gold.where(F.col("date").between(F.lit(lo), F.lit(hi)))
