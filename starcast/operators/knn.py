@@ -9,11 +9,11 @@ is exact (ties broken by the known row's (date, repo_id)).
 The grid has levels of doubling cell width. Each known row is keyed once per level;
 a query probes the cells of its box at the finest level whose cells are at least R
 wide (at most 3 per axis), so every probe is an equi-join on (level, cell). The first
-round uses the finest level; a query left unsettled searches again with R set to its
-current k-th distance (an upper bound on the true one, so it settles then), or with R
-four times larger when it has fewer than k candidates. Repeated known vectors are folded
-first, keeping each vector's k smallest keys, so clusters of identical rows cost one
-candidate each.
+round starts with an R that reaches the known rows, however far away the query lies; a query
+left unsettled searches again with R set to its current k-th distance (an upper bound on the
+true one, so it settles then), or with R four times larger when it has fewer than k
+candidates. It gives up only when its box covers all known rows. Repeated known vectors are
+folded first, keeping each vector's k smallest keys, and equal queries are searched once.
 """
 
 from __future__ import annotations
@@ -87,7 +87,9 @@ def nearest(known: DataFrame, queries: DataFrame, k: int = K, cols: list[str] |
                                 for d, axis in zip(dims, axes)])
 
     ref, queries = project(ref), project(queries)
-    spread = ref.agg(*[F.percentile_approx(d, [0.25, 0.75], 1000).alias(d) for d in dims]).first()
+    spread = ref.agg(*[F.percentile_approx(d, [0.25, 0.75], 1000).alias(d) for d in dims],
+                     *[F.min(d).alias(f"lo{d}") for d in dims], *[F.max(d).alias(f"hi{d}") for d in dims]).first()
+    ends = {d: (F.lit(spread[f"lo{d}"]), F.lit(spread[f"hi{d}"])) for d in dims}
     iqr = max((spread[d][1] - spread[d][0]) if spread[d] else 0.0 for d in dims)
     span = math.sqrt(sum(((moments[f"hi_{c}"] or 0.0) - (moments[f"lo_{c}"] or 0.0)) ** 2 for c in cols)) or 1.0
     base = max((iqr or span) / max(1.0, n_ref ** (1.0 / GRID_DIMS)), span / 2 ** 30)
@@ -103,7 +105,12 @@ def nearest(known: DataFrame, queries: DataFrame, k: int = K, cols: list[str] |
     keys = ["level", *[f"c{i}" for i in range(len(dims))]]
 
     pending = queries.select("qid", *[F.col(c).alias(f"q_{c}") for c in cols],
-                             *[F.col(d).alias(f"q_{d}") for d in dims]).withColumn("radius", F.lit(base)).checkpoint()
+                             *[F.col(d).alias(f"q_{d}") for d in dims])
+    # How far each query's box must reach to touch the known rows, and to cover them all.
+    outside = [F.greatest(lo - F.col(f"q_{d}"), F.col(f"q_{d}") - hi, F.lit(0.0)) for d, (lo, hi) in ends.items()]
+    across = [F.greatest(F.abs(F.col(f"q_{d}") - lo), F.abs(F.col(f"q_{d}") - hi)) for d, (lo, hi) in ends.items()]
+    pending = pending.withColumns({"radius": F.lit(base) + F.greatest(*outside, F.lit(0.0)),
+                                   "reach": F.greatest(*across, F.lit(0.0))}).checkpoint()
     results = []
     while True:
         level = F.least(F.greatest(F.ceil(F.log2(F.col("radius") / F.lit(base))), F.lit(0)),
@@ -112,15 +119,17 @@ def nearest(known: DataFrame, queries: DataFrame, k: int = K, cols: list[str] |
             "width", F.lit(base) * F.pow(F.lit(2.0), F.col("level")))
         for i, d in enumerate(dims):
             q = F.col(f"q_{d}")
-            lo = _cell(q - F.col("radius"), F.col("width"))
-            hi = _cell(q + F.col("radius"), F.col("width"))
+            # A little wider than the radius, so that rounding never drops a row right on it.
+            half = F.col("radius") * (1 + 1e-9) + F.abs(q) * 1e-12
+            lo = _cell(F.greatest(q - half, ends[d][0]), F.col("width"))
+            hi = _cell(F.least(q + half, ends[d][1]), F.col("width"))
             probes = probes.withColumn(f"c{i}", F.explode(F.sequence(lo, hi)))
         pairs = probes.join(ref_side, keys).withColumn("dist", _distance(cols))
         rank = Window.partitionBy("qid").orderBy("dist", "r_date", "r_repo_id")
         best = pairs.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= k).checkpoint()
         summary = (best.groupBy("qid").agg(F.count("*").alias("found"), F.max("dist").alias("kth"))
-                   .join(pending.select("qid", "radius"), "qid", "right"))
-        covers_all = F.col("radius") >= F.lit(span * 2)
+                   .join(pending.select("qid", "radius", "reach"), "qid", "right"))
+        covers_all = F.col("radius") >= F.col("reach")
         settled = F.coalesce((F.col("found") >= k) & (F.col("kth") <= F.col("radius")), F.lit(False)) | covers_all
         marked = summary.withColumn("_settled", settled).checkpoint()
         results.append(best.join(marked.where("_settled").select("qid"), "qid", "left_semi")
@@ -142,7 +151,10 @@ def classify(train: DataFrame, test: DataFrame, label: str, k: int = K, scaler:
     keep = ["repo_id", "date", F.col(label).cast("int").alias("label")]
     checkpoint_root(train.sparkSession)
     ref, qry = _scaled(train, test, scaler, keep)
-    qry = qry.withColumn("qid", F.monotonically_increasing_id()).checkpoint()
-    neighbours = nearest(ref, qry, k)
+    # Most repositories have small counts, so many query rows are equal; each vector is searched once.
+    qry = qry.select("repo_id", "date", "label", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in MODEL_INPUTS])
+    vectors = qry.select(*MODEL_INPUTS).distinct().withColumn("qid", F.monotonically_increasing_id()).checkpoint()
+    neighbours = nearest(ref, vectors, k)
     votes = neighbours.groupBy("qid").agg((F.sum("r_label") / F.count("*")).alias("prob"))
-    return qry.join(votes, "qid", "left").select("repo_id", "date", "label", F.col("prob").cast("double"))
+    answers = vectors.join(votes, "qid", "left").drop("qid")
+    return qry.join(answers, MODEL_INPUTS).select("repo_id", "date", "label", F.col("prob").cast("double"))

@@ -19,6 +19,7 @@ TEST_FRACTION = 0.2
 SAMPLE_SALT = "sample"
 SPLIT_SALT = "split"
 STRATIFY_SALT = "stratify"
+SHUFFLE_SALT = "shuffle"
 
 
 def key_uniform(seed: int, salt: str, key: list[str] | None = None) -> Column:
@@ -40,6 +41,12 @@ def with_test_flag(df: DataFrame, test_fraction: float = TEST_FRACTION, seed: in
     return df.withColumn("is_test", key_uniform(seed, SPLIT_SALT) < F.lit(float(test_fraction)))
 
 
+def shuffled(df: DataFrame, seed: int = SEED) -> DataFrame:
+    """Adds position, from 1: a random order of the rows that only their keys and the seed decide."""
+    drawn = df.withColumn("_u", key_uniform(seed, SHUFFLE_SALT))
+    return global_rank(drawn, [F.col("_u").asc(), F.col("repo_id").asc(), F.col("date").asc()], "position").drop("_u")
+
+
 def with_stratified_test_flag(df: DataFrame, label: str, test_fraction: float = TEST_FRACTION,
                               seed: int = SEED) -> DataFrame:
     """Adds is_test: in each class of ``label`` with c rows, exactly round(fraction * c)

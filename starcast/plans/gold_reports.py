@@ -163,6 +163,12 @@ def train_test_split(spark: SparkSession, root: str, label: str = "viral",
     return sampling.with_test_flag(sampled, test_fraction, seed).select("repo_id", "date", "viral", "trending", "is_test")
 
 
+def shuffle_rows(spark: SparkSession, root: str, label: str = "viral", seed: int = sampling.SEED) -> DataFrame:
+    """Downsampled rows in a random but repeatable order."""
+    sampled = sampling.downsample_negatives(training_set(spark, root), label)
+    return sampling.shuffled(sampled, seed).select("position", "repo_id", "date", F.col(label).cast("int").alias("label"))
+
+
 def stratified_split(spark: SparkSession, root: str, label: str = "trending",
                      test_fraction: float = sampling.TEST_FRACTION, seed: int = sampling.SEED) -> DataFrame:
     sampled = sampling.downsample_negatives(training_set(spark, root), label, seed=seed)

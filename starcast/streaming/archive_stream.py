@@ -92,9 +92,38 @@ def run_hourly_activity(spark: SparkSession, landing: str, out_root: str, checkp
     return _run(archive_stream(spark, landing), handle, checkpoint, available_now)
 
 
+def _compacted(spark: SparkSession, out_root: str) -> tuple[str | None, int]:
+    """The newest finished compaction and the last batch that it holds."""
+    root = f"{out_root.rstrip('/')}/_compacted"
+    done = [b for b in tables.children(spark, root) if tables.path_exists(spark, f"{root}/{b}/_SUCCESS")]
+    last = max((int(b.removeprefix("through=")) for b in done), default=-1)
+    return (f"{root}/through={last}" if done else None), last
+
+
+def stored_hourly_activity(spark: SparkSession, out_root: str) -> DataFrame:
+    """Rows as stored: the newest compaction and the partial counts of later batches."""
+    path, last = _compacted(spark, out_root)
+    names = tables.children(spark, out_root)
+    later = [f"{out_root}/{b}" for b in names if b.startswith("batch=") and int(b.removeprefix("batch=")) > last]
+    return spark.read.parquet(*([path] if path else []), *later)
+
+
+def compact_hourly_activity(spark: SparkSession, out_root: str) -> None:
+    """Sum everything stored so far into one row per repository and window.
+
+    The sums are written beside the batches and count only once they are complete, so an
+    interrupted run changes nothing. From then on the batches they hold are no longer read, also
+    when the stream repeats one of them; the storage's own expiry may remove them.
+    """
+    _, last = _compacted(spark, out_root)
+    batches = [int(b.removeprefix("batch=")) for b in tables.children(spark, out_root) if b.startswith("batch=")]
+    if max(batches, default=-1) > last:
+        hourly_activity(spark, out_root).write.mode("overwrite").parquet(f"{out_root}/_compacted/through={max(batches)}")
+
+
 def hourly_activity(spark: SparkSession, out_root: str) -> DataFrame:
-    """The hourly windows so far: the partial counts of every batch, summed."""
-    parts = spark.read.parquet(out_root)
+    """The hourly windows so far: the stored counts, summed."""
+    parts = stored_hourly_activity(spark, out_root)
     return (parts.groupBy("repo_id", "window_start")
             .agg(*[F.sum(c).cast("long").alias(c) for c in ("events", "stars", "pushes")]))
 
