@@ -9,7 +9,7 @@ counts of the training rows.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier,
                                        RandomForestClassifier)
 from pyspark.ml.feature import MinMaxScaler, StandardScaler, VectorAssembler
@@ -44,8 +44,13 @@ def with_weights(train: DataFrame, label: str, model: str) -> DataFrame:
     return train.withColumn("_weight", w).withColumn("_label", F.col(label).cast("double"))
 
 
-def classifier(model: str, n_train: int, max_iter: int | None = None):
-    """The MLlib estimator for a model name (reads ``features``, ``_label``, ``_weight``)."""
+def classifier(model, n_train: int, max_iter: int | None = None):
+    """The MLlib estimator for a model name (reads ``features``, ``_label``, ``_weight``).
+
+    An estimator of one's own that reads these columns is taken as it is.
+    """
+    if isinstance(model, Estimator):
+        return model
     common = dict(featuresCol="features", labelCol="_label")
     if model == "mlp":
         return MultilayerPerceptronClassifier(layers=[len(MODEL_INPUTS), 100, 2], maxIter=max_iter or 500,
@@ -66,7 +71,10 @@ def classifier(model: str, n_train: int, max_iter: int | None = None):
     raise ValueError(f"unknown model {model!r}")
 
 
-def scaler_stage(scaler: str):
+def scaler_stage(scaler):
+    """The MLlib scaler for a name, or one's own that turns ``raw`` into ``features``."""
+    if isinstance(scaler, Estimator):
+        return scaler
     if scaler == "standard":
         return StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     if scaler == "minmax":

@@ -100,23 +100,28 @@ GRID_SCHEMA = T.StructType([
 ])
 
 
-def model_grid(spark: SparkSession, root: str, label: str = "viral", parallelism: int | None = None) -> DataFrame:
+def model_grid(spark: SparkSession, root: str, label: str = "viral", parallelism: int | None = None,
+               classifiers: dict | None = None, scalers: dict | None = None) -> DataFrame:
     """Six classifiers under three scalings on one split, ranked by class-1 F1.
 
-    The 18 cells are independent fits on the same persisted split; like MLlib's tuning
+    ``classifiers`` and ``scalers`` replace the built-in ones: names with MLlib estimators or
+    built-in names. The cells are independent fits on the same persisted split; like MLlib's tuning
     estimators they are submitted from ``parallelism`` threads (default: the session's
     cores), so small fits share the cluster instead of queueing.
     """
     split = _persisted_split(spark, root, label, stratified=(label == "trending"))
     split.count()
 
+    classifiers = classifiers or {m: m for m in models.MODELS}
+    scalers = scalers or {s: s for s in models.SCALERS}
+
     def cell(model: str, scaler: str) -> tuple:
-        _, scored = fit_and_score(split, label, model, scaler)
+        _, scored = fit_and_score(split, label, classifiers[model], scalers[scaler])
         m = evaluation.binary_metrics_from_counts(
             evaluation.confusion_counts(scored, F.col("pred"), F.col("label"))).first()
         return model, scaler, float(m["f1"]), float(m["precision"]), float(m["recall"])
 
-    cells = [(model, scaler) for scaler in models.SCALERS for model in models.MODELS]
+    cells = [(model, scaler) for scaler in scalers for model in classifiers]
     workers = parallelism or max(1, spark.sparkContext.defaultParallelism)
     with ThreadPoolExecutor(max_workers=workers) as pool:
         rows = list(pool.map(lambda c: cell(*c), cells))

@@ -38,3 +38,14 @@ def test_class_weights_balance_the_classes(spark):
     df = spark.createDataFrame([(1,), (0,), (0,), (0,)], "y int")
     w = models.class_weights(df, "y")
     assert w == {0: 4 / 6, 1: 2.0}
+
+
+def test_grid_takes_own_estimators(spark, sf001):
+    from pyspark.ml.classification import DecisionTreeClassifier
+    from pyspark.ml.feature import MaxAbsScaler
+    from starcast.plans import training
+    own = {"tree": DecisionTreeClassifier(featuresCol="features", labelCol="_label", maxDepth=3), "logistic": "logistic"}
+    grid = training.model_grid(spark, sf001, classifiers=own, scalers={
+        "max_abs": MaxAbsScaler(inputCol="raw", outputCol="features"), "none": "none"}).collect()
+    assert {(r["model"], r["scaler"]) for r in grid} == {(m, s) for m in own for s in ("max_abs", "none")}
+    assert sorted(r["rank"] for r in grid) == [1, 2, 3, 4] and all(0 <= r["f1"] <= 1 for r in grid)
