@@ -22,17 +22,17 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm.common import free_name
+from starcast.llm.common import compressed, expand, free_name
 from starcast.sources.archive import read_table
 
 SPAN = 50
-GRAM = 16
+GRAM = 12
 BATCH_BYTES = 4 << 20
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 12 << 20
 POSITION_BITS = 23
 SHALLOW = (0, 8, 16)
 DEEP = (24, 32, 40, SPAN - 8)
-RUN_COLUMNS = ("id", "place", "count", "anchor")
+RUN_COLUMNS = ("id", "place", "count", "anchor")  # count and anchor are below SPAN
 SPAN_SCHEMA = "id long, version long, begin long, end long"
 # A start and a version share one number: a version tells documents with the same id apart.
 VERSION_SHIFT = 40
@@ -78,7 +78,7 @@ def find_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """
     n = int(ends[-1]) if len(ends) else 0
     words = _words(data)
-    gram = _mixed(words[:n].astype(np.uint64), words[8:n + 8].astype(np.uint64))
+    gram = _mixed(words[:n].astype(np.uint64), words[GRAM - 8:n + GRAM - 8].astype(np.uint64))
     mask = np.uint64((1 << POSITION_BITS) - 1)
     least = np.concatenate([(gram & ~mask) | np.arange(n, dtype=np.uint64), np.full(SPAN, ~np.uint64(0))])
     width, wanted = 1, SPAN - GRAM + 1
@@ -99,13 +99,13 @@ def find_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _pack(values: np.ndarray | bytes) -> bytes:
-    """Compressed bytes; numbers are stored as steps from one to the next, which are small."""
-    raw = values if isinstance(values, bytes) else np.diff(values, prepend=0).tobytes()
+    """Compressed bytes; of numbers, the steps from one to the next, byte by byte, which are mostly zeros."""
+    raw = values if isinstance(values, bytes) else np.diff(values, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
     return zstandard.ZstdCompressor(level=3).compress(raw)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.int64))
+    return np.cumsum(np.frombuffer(expand(packed), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel())
 
 
 def _spans_batch(id_: np.ndarray, place: np.ndarray, length: np.ndarray) -> dict[str, pa.Array]:
@@ -114,6 +114,13 @@ def _spans_batch(id_: np.ndarray, place: np.ndarray, length: np.ndarray) -> dict
             "end": pa.array(begin + length)}
 
 
+def _texts(data: np.ndarray, start: np.ndarray, count: np.ndarray) -> bytes:
+    """The text of each run, end to end."""
+    size = count + (SPAN - 1)
+    stop = np.cumsum(size)
+    return data[np.repeat(start - stop + size, size) + np.arange(stop[-1])].tobytes()
+
+
 def _deal_runs(buckets: int):
     """Turns documents (id, version, text) into rows of packed runs by bucket, and spans settled on the way."""
     names = ["bucket", *RUN_COLUMNS, "text"]
@@ -135,16 +142,13 @@ def _deal_runs(buckets: int):
         bucket = (gram % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         start, count, anchor, id_, place = (x[order] for x in (start, count, anchor, id_, place))
-        size = count + (SPAN - 1)
-        stop = np.cumsum(size)
-        text = data[np.repeat(start - stop + size, size) + np.arange(stop[-1] if len(stop) else 0)].tobytes()
         cuts = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
-        at = np.r_[0, stop][cuts].tolist()
         full = [b for b in range(buckets) if cuts[b] < cuts[b + 1]]
         columns = [[_pack(x[cuts[b]:cuts[b + 1]]) for b in full] for x in (id_, place, count, anchor - start)]
         yield pa.RecordBatch.from_arrays(
             [pa.array(full, pa.int32()), *[pa.array(c, pa.binary()) for c in columns],
-             pa.array([_pack(text[at[b]:at[b + 1]]) for b in full], pa.binary())], names=names)
+             pa.array([_pack(_texts(data, start[cuts[b]:cuts[b + 1]], count[cuts[b]:cuts[b + 1]])) for b in full],
+                      pa.binary())], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, places, texts, held = [], [], [], 0
@@ -218,12 +222,11 @@ def _repeated_in_bucket(table: pa.Table) -> pa.Table:
     id_, place, count, anchor = (columns[c] for c in RUN_COLUMNS)
     if table.column("bucket")[0].as_py() < 0:
         return pa.table(_spans_batch(id_, place, count + SPAN - 1))
-    data = np.frombuffer(b"".join(zstandard.ZstdDecompressor().decompress(x.as_py()) for x in table.column("text"))
-                         + bytes(SPAN), np.uint8)
+    data = np.frombuffer(b"".join(expand(x.as_py()) for x in table.column("text")) + bytes(SPAN), np.uint8)
     words = _words(data)
     size = count + SPAN - 1
     start = np.cumsum(size) - size
-    gram = _mixed(words[start + anchor].astype(np.uint64), words[start + anchor + 8].astype(np.uint64))
+    gram = _mixed(words[start + anchor].astype(np.uint64), words[start + anchor + GRAM - 8].astype(np.uint64))
     kept = np.flatnonzero(_shared(gram, id_))
     again = id_[kept] > _least_by(_run_hashes(words, start[kept], count[kept]), id_[kept])
     whole, kept = kept[again], kept[~again]
@@ -268,7 +271,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     match each other. A range may start or end inside a character; its other bytes stay, unless
     ``whole_characters`` asks for bytes that are text.
     """
-    id_, version, spans = (free_name(docs, n) for n in ("_id", "_version", "_spans"))
+    id_, version, spans, own, packed = (free_name(docs, n) for n in ("_id", "_version", "_spans", "_own", "_packed"))
     found = repeated_spans(docs, id_col, text_col).groupBy(F.col("id").alias(id_), F.col("version").alias(version)).agg(
         F.collect_list(F.struct("begin", "end")).alias(spans))
 
@@ -276,7 +279,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         out = []
         for text, found_ in zip(texts, ranges):
-            raw, kept, at, n = text.as_py(), [], 0, 0
+            raw, kept, at, n = expand(text.as_py()) if text.is_valid else b"", [], 0, 0
             end = -1
             for r in sorted((x["begin"], x["end"]) for x in found_.as_py() or ()):
                 if r[0] > end:
@@ -293,9 +296,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
             ["n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = docs.join(found, (F.col(id_col).cast("long") == F.col(id_)) & (_version(F.col(text_col)) == F.col(version)), "left")
-    text = F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8")
-    return joined.withColumn(result, cut(text, F.col(spans))).drop(id_, version, spans)
+    # The text travels compressed; where only the result is used, it does not travel twice.
+    rows = docs.withColumns({own: _version(F.col(text_col)), packed: compressed(F.col(text_col))})
+    joined = rows.join(found, (F.col(id_col).cast("long") == F.col(id_)) & (F.col(own) == F.col(version)), "left")
+    return joined.withColumn(result, cut(F.col(packed), F.col(spans))).drop(id_, version, spans, own, packed)
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
