@@ -2,13 +2,15 @@
 
 A document is the set of its word shingles; 1 - Jaccard similarity is a metric. Documents gather
 in regions around pivots. A document joins the region of every pivot that a near duplicate of
-it may share: two sets that are close enough agree in one of their few smallest shingles, and
-the smallest document that holds a shingle is the pivot of all that hold it. Documents without
-such a shingle in common with another have no near duplicate and go nowhere.
-
-Inside a region the join is recursive: pivots split it into Voronoi cells by exact distance, a
-cell also takes the documents near its border (by the triangle inequality none farther than
-twice the threshold beyond their own pivot can matter), and small cells are compared in full.
+it may share: two sets that are close enough agree in several of their smallest shingles, and
+the smallest document that holds a shingle is the pivot of all that hold it. Documents that have
+too few such shingles in common with others have no near duplicate and go nowhere.
+
+Inside a region the join is recursive. Regions around new pivots, formed by the shingles that
+are rarest in the region, part documents that only share a common passage. Otherwise pivots
+split it into Voronoi cells by exact distance; a cell also takes the documents near its border
+(by the triangle inequality none farther than twice the threshold beyond their own pivot can
+matter). Small cells are compared in full.
 Only links that connect separate groups are looked for, so many copies of one text cost no
 more than a comparison with a pivot each. A region too large for one task is dealt into chunks
 that meet pairwise.
@@ -24,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm.common import stored
+from starcast.llm.common import compressed, expand, stored
 from starcast.llm.components import components
 from starcast.sources.archive import read_table
 
@@ -32,6 +34,8 @@ BYTES_AT_ONCE = 1 << 20
 CHUNK_DOCS = 4000
 PIVOTS = 6
 SMALL_CELL = 24
+SHOWN_MORE = 16
+WORTH_PARTING = 0.75  # of the comparisons among all
 
 _RANDOM = np.random.default_rng(11)
 _BYTE = _RANDOM.integers(1, 1 << 63, 256, np.uint64)
@@ -56,8 +60,20 @@ class Likeness:
         return 100 * both >= self.percent * (a + b - both)
 
     def signature(self, sizes: np.ndarray) -> np.ndarray:
-        """How many of its smallest shingles a set must show to share one with every near duplicate."""
-        return np.where(sizes > 0, sizes + (-self.percent * sizes // 100) + 1, 0)
+        """How many of its smallest shingles each set shows.
+
+        A near duplicate lacks at most (100 - percent) percent of a set's shingles. Sets that show
+        ``agreed`` shingles more than that agree in as many of those that both show.
+        """
+        return np.where(sizes > 0, sizes + (-self.percent * sizes // 100) + self.agreed(sizes), 0)
+
+    def agreed(self, sizes):
+        """Grows with the size: one, and one more for every SHOWN_MORE shingles."""
+        return 1 + sizes // SHOWN_MORE
+
+    def least_agreed(self, size):
+        """Shingles that a set of ``size`` shows in common with any near duplicate, the smallest included."""
+        return 1 + F.floor(F.ceil(size * self.percent / 100) / SHOWN_MORE)
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -175,6 +191,22 @@ class RegionJoin:
             rows = rows[kept]
         return rows[:0]
 
+    def _regions(self, rows: np.ndarray) -> list[np.ndarray]:
+        """Regions of ``rows`` around the pivots of their rarest shingles; near duplicates share one."""
+        elements, starts = self._gather(rows)
+        sizes = self._sizes[rows]
+        owner = np.repeat(np.arange(len(rows)), sizes)
+        _, kind, count = np.unique(elements, return_inverse=True, return_counts=True)
+        order = np.lexsort((kind, count[kind], owner))
+        shown = np.arange(len(order)) - starts[owner] <= sizes[owner] + (-self._like.percent * sizes[owner] // 100)
+        at = order[shown]
+        at = at[count[kind[at]] > 1]
+        pivot = np.full(len(count), len(rows))
+        np.minimum.at(pivot, kind[at], owner[at])
+        member = np.unique(pivot[kind[at]] * len(rows) + owner[at])
+        cuts = np.flatnonzero(np.diff(member // len(rows))) + 1
+        return [rows[part % len(rows)] for part in np.split(member, cuts) if len(part) > 1]
+
     def run(self, rows: np.ndarray | None = None) -> list[tuple[int, int]]:
         """Links (row, row) that connect every pair of near duplicates among ``rows``."""
         todo = [np.arange(len(self._sizes)) if rows is None else rows]
@@ -187,6 +219,10 @@ class RegionJoin:
                 for pivot in rows:
                     self._distances(pivot, elements, starts, rows)
                 continue
+            regions = self._regions(rows)
+            if sum(len(r) ** 2 for r in regions) <= WORTH_PARTING * len(rows) ** 2:
+                todo.extend(regions)
+                continue
             # Pivots far from each other; each is the row farthest from those before it.
             pivots, apart = [rows[0]], []
             while True:
@@ -199,11 +235,13 @@ class RegionJoin:
             cell = np.argmin(apart, axis=0)
             reach = nearest + 2 * self._like.radius + 1e-9
             cells = [rows[(cell == i) | (apart[i] <= reach)] for i in range(len(pivots)) if (cell == i).any()]
-            if max(map(len, cells)) < len(rows):
+            if sum(len(c) ** 2 for c in cells) <= WORTH_PARTING * len(rows) ** 2:
                 todo.extend(cells)
                 continue
-            # The pivots don't part these rows: compare each with all, but only where groups are still apart.
-            for pivot in rows:
+            # Nothing parts these rows: most are alike by now. Compare those outside the largest group with all
+            # that they are still apart from.
+            groups, count = np.unique(self.groups.of[rows], return_counts=True)
+            for pivot in rows[self.groups.of[rows] != groups[np.argmax(count)]]:
                 other = self.groups.of[rows] != self.groups.of[pivot]
                 if other.any():
                     some = rows[other]
@@ -212,48 +250,45 @@ class RegionJoin:
 
 
 def _describe(likeness: Likeness):
-    """Per text: how many shingles, a fingerprint of the set, and its signature."""
-    kind = pa.struct([("n", pa.int64()), ("set_id", pa.int64()), ("signature", pa.list_(pa.int64()))])
-
-    @F.arrow_udf("struct<n:long,set_id:long,signature:array<long>>")
+    """Per text: how many shingles, and a fingerprint of the set."""
+    @F.arrow_udf("struct<n:long,set_id:long>")
     def describe(texts: pa.Array) -> pa.Array:
-        parts = []
+        sizes, ids = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for group in _in_groups(texts):
-            flat, sizes = shingle_sets(group, likeness.words)
-            shown = likeness.signature(sizes)
-            ends = np.cumsum(shown)
-            at = np.repeat(np.cumsum(sizes) - sizes - ends + shown, shown) + np.arange(ends[-1])
-            signature = pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(flat[at].view(np.int64)))
-            parts.append(pa.StructArray.from_arrays([pa.array(sizes), pa.array(_set_ids(flat, sizes)), signature],
-                                                    fields=list(kind)))
-        return pa.concat_arrays(parts) if parts else pa.array([], kind)
+            flat, size = shingle_sets(group, likeness.words)
+            sizes.append(size)
+            ids.append(_set_ids(flat, size))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(sizes)), pa.array(np.concatenate(ids))], ["n", "set_id"])
 
     return describe
 
 
-def _sets(likeness: Likeness):
-    """Per text: its fingerprint and the whole set, packed."""
-    @F.arrow_udf("struct<set_id:long,shingles:binary>")
-    def sets(texts: pa.Array) -> pa.Array:
-        ids, packed = [], []
-        for group in _in_groups(texts):
-            flat, sizes = shingle_sets(group, likeness.words)
-            ids.append(_set_ids(flat, sizes))
-            ends = np.cumsum(sizes).tolist()
-            packed.extend(flat[a:b].tobytes() for a, b in zip([0, *ends], ends))
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(ids) if ids else np.empty(0, np.int64)),
-                                           pa.array(packed, pa.binary())], ["set_id", "shingles"])
-    return sets
+def _show(likeness: Likeness):
+    """Rows (shingle, set_id) of every set's signature; a set repeated nearby is shown once."""
+    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group in _in_groups(batch.column(0)):
+                flat, sizes = shingle_sets(group, likeness.words)
+                ids = _set_ids(flat, sizes)
+                _, first = np.unique(ids, return_index=True)
+                shown = likeness.signature(sizes[first])
+                ends = np.cumsum(shown)
+                at = np.repeat((np.cumsum(sizes) - sizes)[first] - ends + shown, shown) + np.arange(ends[-1])
+                yield pa.RecordBatch.from_arrays([pa.array(flat[at].view(np.int64)), pa.array(np.repeat(ids[first], shown))],
+                                                 names=["shingle", "set_id"])
+    return show
 
 
 def _join_region(likeness: Likeness):
     def join(table: pa.Table) -> pa.Table:
-        ids, first = np.unique(table.column("set_id").to_numpy(), return_index=True)
-        packed = table.column("shingles").take(pa.array(first)).to_pylist()
-        sizes = np.array([len(p) // 8 for p in packed], np.int64)
-        links = RegionJoin(np.frombuffer(b"".join(packed), np.uint64), sizes, likeness).run()
-        return pa.table({"a": pa.array([int(ids[a]) for a, _ in links], pa.int64()),
-                         "b": pa.array([int(ids[b]) for _, b in links], pa.int64())})
+        flat, sizes = shingle_sets([expand(t.as_py()).decode() for t in table.column("text")], likeness.words)
+        ids = _set_ids(flat, sizes)
+        # Rows that share an id with another text may have brought that text's set along.
+        _, rows = np.unique(np.where(ids == table.column("set_id").to_numpy(), ids, 0), return_index=True)
+        rows = rows[ids[rows] == table.column("set_id").to_numpy()[rows]]
+        links = RegionJoin(flat, sizes, likeness).run(rows)
+        return pa.table({"a": pa.array(ids[[a for a, _ in links]] if links else [], pa.int64()),
+                         "b": pa.array(ids[[b for _, b in links]] if links else [], pa.int64())})
     return join
 
 
@@ -265,30 +300,29 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), id_col: st
     sets are linked; documents without words are linked with nothing. Shingles are compared by
     64-bit hashes. Rows that repeat an id appear as often as they are given.
     """
-    known = stored(docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("id"), _describe(likeness)(F.col(text_col)).alias("s")).select("id", "s.*"), "shingles")
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    known = stored(texts.select("id", _describe(likeness)(F.col("text")).alias("s")).select("id", "s.*"), "shingles")
     # Copies collapse to one set, which the smallest of their ids stands for.
-    one_each = known.where("n > 0").groupBy("set_id").agg(F.min("id").alias("id"), F.first("signature").alias("signature"))
-    shown = one_each.select("set_id", F.explode("signature").alias("shingle"))
+    sets = stored(known.where("n > 0").groupBy("set_id").agg(F.min("id").alias("id"), F.first("n").alias("n")), "sets")
+    shown = texts.select("text").mapInArrow(_show(likeness), "shingle long, set_id long")
     pivots = stored(shown.groupBy("shingle").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last"))
                     .where("pivot < last").drop("last"), "pivots")
-    regions = stored(shown.join(pivots, "shingle").select("pivot", "set_id").distinct(), "regions")
-    chunks = regions.groupBy("pivot").agg(F.ceil(F.count("*") / CHUNK_DOCS).cast("int").alias("chunks"))
+    near = (shown.join(pivots, "shingle").groupBy("set_id").agg(F.count("*").alias("agreed"), F.collect_set("pivot").alias("pivots"))
+            .join(sets, "set_id").where(F.col("agreed") >= likeness.least_agreed(F.col("n"))))
+    regions = stored(near.select("id", "set_id", F.explode("pivots").alias("pivot")), "regions")
+    chunks = (regions.groupBy("pivot").agg(F.count("*").alias("members")).where("members > 1")
+              .select("pivot", F.ceil(F.col("members") / CHUNK_DOCS).cast("int").alias("chunks")))
     chunk = F.pmod(F.xxhash64("set_id"), F.col("chunks")).cast("int")
     # A chunk meets itself and every other one: it goes to each pair that it is part of.
-    met = regions.join(chunks, "pivot").select("set_id", F.explode(F.transform(
+    met = regions.join(chunks, "pivot").select("id", "set_id", F.explode(F.transform(
         F.sequence(F.lit(0), F.col("chunks") - 1), lambda c: F.struct(
             "pivot", F.least(c, chunk).alias("low"), F.greatest(c, chunk).alias("high")))).alias("cell"))
-    members = (met.groupBy("set_id").agg(F.collect_list("cell").alias("cells"))
-               .join(known.groupBy("set_id").agg(F.min("id").alias("id")), "set_id"))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    placed = (members.withColumnRenamed("set_id", "wanted").join(texts, "id")
-              .select("wanted", "cells", _sets(likeness)(F.col("text")).alias("s"))
-              .where("s.set_id = wanted").select(F.explode("cells").alias("cell"), "s.*"))
+    members = met.groupBy("id", "set_id").agg(F.collect_list("cell").alias("cells"))
+    placed = (texts.select("id", compressed(F.col("text")).alias("text")).join(members, "id")
+              .select("set_id", "text", F.explode("cells").alias("cell")))
     links = placed.groupBy("cell").applyInArrow(_join_region(likeness), "a long, b long")
 
     joined = components(stored(links, "links"))
-    sets = known.where("n > 0").groupBy("set_id").agg(F.min("id").alias("id"))
     named = sets.join(joined, sets["set_id"] == joined["node"], "left").select(
         "set_id", "id", F.coalesce("component", "set_id").alias("component"))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
