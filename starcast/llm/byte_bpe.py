@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.llm.common import binary_batches
 from starcast.llm.pieces import Ids, PieceEncoder
 from starcast.sources.archive import read_table
 
@@ -27,15 +28,21 @@ LONG_PIECE = 128
 ROWS_AT_ONCE = 1 << 15
 
 
+def read_tokens(rank_file: bytes) -> list[bytes]:
+    """Every token at the place of its rank."""
+    rows = [line.split() for line in rank_file.splitlines() if line]
+    tokens = [b""] * (max(int(rank) for _, rank in rows) + 1)
+    for token, rank in rows:
+        tokens[int(rank)] = base64.b64decode(token)
+    return tokens
+
+
 class Vocabulary:
-    """Tokens by rank, and the rank of every pair of tokens that may merge."""
+    """The rank of every token and of every pair of tokens that may merge."""
 
     def __init__(self, rank_file: bytes):
-        ranks = {base64.b64decode(a): int(b) for a, b in (line.split() for line in rank_file.splitlines() if line)}
+        ranks = {token: rank for rank, token in enumerate(read_tokens(rank_file)) if token}
         self.ranks = ranks
-        self.tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            self.tokens[rank] = token
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         pairs = {(ranks[t[:i]] << 32) | ranks[t[i:]]: r for t, r in ranks.items()
                  for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
@@ -183,7 +190,7 @@ def encode(docs: DataFrame, rank_file: bytes, text_col: str = "text", result: st
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _load(rank_file)[1]
         for texts in batches:
-            yield pa.array(encoder.encode(t.as_py() for t in texts), pa.binary())
+            yield from binary_batches(encoder.encode(t.as_py() for t in texts))
 
     return docs.withColumn(result, ids(F.col(text_col)))
 
@@ -192,10 +199,9 @@ def decode(docs: DataFrame, rank_file: bytes, ids_col: str = "token_ids", result
     """``docs`` with the UTF-8 bytes that each row's packed ids stand for; null ids give no bytes."""
     @F.arrow_udf("binary")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = _load(rank_file)[0].tokens.__getitem__
+        token = read_tokens(rank_file).__getitem__
         for packed in batches:
-            yield pa.array((b"".join(map(token, np.frombuffer(p.as_py() or b"", "<u4").tolist())) for p in packed),
-                           pa.binary())
+            yield from binary_batches(b"".join(map(token, np.frombuffer(p.as_py() or b"", "<u4").tolist())) for p in packed)
 
     return docs.withColumn(result, text(F.col(ids_col)))
 

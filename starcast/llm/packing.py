@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm.common import free_name
-from starcast.llm.pieces import Ids, PieceEncoder
+from starcast.llm.common import binary_batches, free_name
+from starcast.llm.pieces import Ids, PieceEncoder, take
 from starcast.sources.archive import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -38,17 +38,22 @@ def _encoder(tokenizer_json: str) -> PieceEncoder:
         tokenizer.encode_special_tokens = True
 
         line_feed = tokenizer.token_to_id("Ċ")
+        encode_one = lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
         def encode_new(pieces: list[str]) -> Ids:
             # Written on lines of their own, pieces stay apart, and one call encodes them all.
-            spaces = [p for p in pieces if p[-1].isspace()]
-            others = [p for p in pieces if not p[-1].isspace()]
-            ids = np.array(tokenizer.encode("\n".join([*others, ""]), add_special_tokens=False).ids, np.uint32)
+            # White space would run into the line's end, so such a piece is encoded by itself.
+            is_space = np.array([p[-1].isspace() for p in pieces])
+            lines = "".join(["x\n" if s else p + "\n" for p, s in zip(pieces, is_space)])
+            ids = np.array(encode_one(lines), np.uint32)
             ends = np.flatnonzero(ids == line_feed)
-            found = dict(zip(others, np.split(ids, ends[:-1] + 1))) if others else {}
-            found = {p: x[:-1] for p, x in found.items()}
-            found |= {p: np.array(tokenizer.encode(p, add_special_tokens=False).ids, np.uint32) for p in spaces}
-            return np.concatenate([found[p] for p in pieces]), np.array([len(found[p]) for p in pieces])
+            starts = np.r_[0, ends[:-1] + 1]
+            counts = ends - starts
+            for i in np.flatnonzero(is_space).tolist():
+                own = np.array(encode_one(pieces[i]), np.uint32)
+                starts[i], counts[i] = len(ids), len(own)
+                ids = np.concatenate([ids, own])
+            return take(ids, starts, counts), counts
 
         _loaded[key] = PieceEncoder(encode_new)
     return _loaded[key]
@@ -74,7 +79,7 @@ def pack(docs: DataFrame, tokenizer_json: str, text_col: str = "text") -> DataFr
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(tokenizer_json)
         for texts in batches:
-            yield pa.array((packed + end for packed in encoder.encode(t.as_py() for t in texts)), pa.binary())
+            yield from binary_batches(packed + end for packed in encoder.encode(t.as_py() for t in texts))
 
     made = {"start", "length", "ids", "doc_tokens", "sequence_id", "offset"}
     kept = [c for c in docs.columns if c != text_col and c.lower() not in made]

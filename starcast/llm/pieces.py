@@ -24,10 +24,11 @@ _FULL = regex.compile(PATTERN.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\
                       .replace(r"\S", r"\P{White_Space}"))
 # A single space between two other characters always starts a piece, so a text may be cut before it.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
-_ODD_SPACE = re.compile(r"(?:^|\s) | (?:\s|$)")
+# White space other than the space and the line feed.
+_RARE_SPACE = re.compile("[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 SEGMENT_CHARS = 1 << 20
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 
 Ids = tuple[np.ndarray, np.ndarray]  # ids of several strings end to end, and how many each has
 
@@ -37,6 +38,13 @@ def split(text: str) -> list[str]:
     return _PLAIN.findall(text) if _UNUSUAL.search(text) is None else _FULL.findall(text)
 
 
+def cut_words(text: str) -> list[str]:
+    """``text`` cut at every single space between two other characters."""
+    plain = not (text[:1].isspace() or text[-1:].isspace() or "  " in text or " \n" in text or "\n " in text
+                 or _RARE_SPACE.search(text))
+    return text.split(" ") if plain else _CUT.split(text)
+
+
 def segments(text: str, size: int = SEGMENT_CHARS) -> Iterator[str]:
     """``text`` in parts of about ``size`` characters, cut only where a piece starts."""
     at = 0
@@ -46,6 +54,12 @@ def segments(text: str, size: int = SEGMENT_CHARS) -> Iterator[str]:
     yield text[at:]
 
 
+def take(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The parts of ``ids`` that begin at ``starts``, end to end."""
+    ends = np.cumsum(counts)
+    return ids[np.repeat(starts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 class _Known(dict):
     """Ids of the strings met so far, numbered in the order in which they are first looked up."""
 
@@ -54,6 +68,7 @@ class _Known(dict):
         self.new: list[str] = []
         self._ids = np.empty(1 << 16, np.uint32)
         self._ends = np.zeros(1 << 16, np.int64)  # entry i + 1: where the ids of string i end
+        self._uses = np.zeros(0, np.int64)
 
     def __missing__(self, key: str) -> int:
         self[key] = number = len(self)
@@ -74,9 +89,22 @@ class _Known(dict):
                 self._ids = np.concatenate([self._ids, np.empty(int(ends[-1]), np.uint32)])
             self._ids[self._ends[known]:ends[-1]] = ids
             self._ends[known + 1:len(self) + 1] = ends
+        uses = np.bincount(at, minlength=len(self))
+        uses[:len(self._uses)] += self._uses
+        self._uses = uses
         counts = self._ends[at + 1] - self._ends[at]
-        out = np.cumsum(counts)
-        return self._ids[np.repeat(self._ends[at + 1] - out, counts) + np.arange(out[-1] if len(out) else 0)], counts
+        return take(self._ids, self._ends[at], counts), counts
+
+    def forget_rare(self) -> None:
+        """Keep the more used half at most; most strings of a corpus occur only once."""
+        least = max(2, int(np.median(self._uses)) + 1)
+        kept = np.flatnonzero(self._uses >= least)
+        counts = self._ends[kept + 1] - self._ends[kept]
+        self._ids, self._ends = take(self._ids, self._ends[kept], counts), np.r_[0, np.cumsum(counts)]
+        self._uses = self._uses[kept] // 2
+        keys = list(self)
+        self.clear()
+        self.update(zip((keys[i] for i in kept.tolist()), range(len(kept))))
 
 
 class PieceEncoder:
@@ -96,9 +124,10 @@ class PieceEncoder:
         return ids, np.diff(np.cumsum(counts)[last], prepend=0)
 
     def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self._words) > CACHED_WORDS:
-            self._words, self._pieces = _Known(), _Known()
-        words = [_CUT.split(t) if _ODD_SPACE.search(t) else t.split(" ") for t in texts]
+        for known in (self._words, self._pieces):
+            if len(known) > CACHED_WORDS:
+                known.forget_rare()
+        words = [cut_words(t) for t in texts]
         first = [split(w.pop(0)) for w in words]
         parts = []
         for lists, known, encode_new in ((first, self._pieces, self._encode_new),
