@@ -18,12 +18,12 @@ that meet pairwise.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.common import compressed, expand, stored
@@ -127,10 +127,10 @@ def _set_ids(flat: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, _mix(total[ends] - total[ends - sizes] + sizes.astype(np.uint64)), 0).view(np.int64)
 
 
-def _in_groups(texts: pa.Array) -> Iterator[list[str | None]]:
+def _in_groups(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
     group, held = [], 0
     for text in texts:
-        group.append(text.as_py())
+        group.append(text)
         held += len(group[-1] or "")
         if held >= BYTES_AT_ONCE:
             yield group
@@ -254,7 +254,7 @@ def _describe(likeness: Likeness):
     @F.arrow_udf("struct<n:long,set_id:long>")
     def describe(texts: pa.Array) -> pa.Array:
         sizes, ids = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for group in _in_groups(texts):
+        for group in _in_groups(t.as_py() for t in texts):
             flat, size = shingle_sets(group, likeness.words)
             sizes.append(size)
             ids.append(_set_ids(flat, size))
@@ -267,7 +267,7 @@ def _show(likeness: Likeness):
     """Rows (shingle, set_id) of every set's signature; a set repeated nearby is shown once."""
     def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for group in _in_groups(batch.column(0)):
+            for group in _in_groups(t.as_py() for t in batch.column(0)):
                 flat, sizes = shingle_sets(group, likeness.words)
                 ids = _set_ids(flat, sizes)
                 _, first = np.unique(ids, return_index=True)
@@ -281,7 +281,8 @@ def _show(likeness: Likeness):
 
 def _join_region(likeness: Likeness):
     def join(table: pa.Table) -> pa.Table:
-        flat, sizes = shingle_sets([expand(t.as_py()).decode() for t in table.column("text")], likeness.words)
+        texts = (expand(t.as_py()).decode() for t in table.column("text"))
+        flat, sizes = map(np.concatenate, zip(*(shingle_sets(group, likeness.words) for group in _in_groups(texts))))
         ids = _set_ids(flat, sizes)
         # Rows that share an id with another text may have brought that text's set along.
         _, rows = np.unique(np.where(ids == table.column("set_id").to_numpy(), ids, 0), return_index=True)
@@ -304,12 +305,17 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), id_col: st
     known = stored(texts.select("id", _describe(likeness)(F.col("text")).alias("s")).select("id", "s.*"), "shingles")
     # Copies collapse to one set, which the smallest of their ids stands for.
     sets = stored(known.where("n > 0").groupBy("set_id").agg(F.min("id").alias("id"), F.first("n").alias("n")), "sets")
-    shown = texts.select("text").mapInArrow(_show(likeness), "shingle long, set_id long")
+    shown = stored(texts.select("text").mapInArrow(_show(likeness), "shingle long, set_id long"), "shown")
     pivots = stored(shown.groupBy("shingle").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last"))
                     .where("pivot < last").drop("last"), "pivots")
-    near = (shown.join(pivots, "shingle").groupBy("set_id").agg(F.count("*").alias("agreed"), F.collect_set("pivot").alias("pivots"))
-            .join(sets, "set_id").where(F.col("agreed") >= likeness.least_agreed(F.col("n"))))
-    regions = stored(near.select("id", "set_id", F.explode("pivots").alias("pivot")), "regions")
+    # Near duplicates agree in ``least`` shown shingles. So a set may leave out the regions that it has fewest
+    # shingles in, less than half of that number together: one that both keep remains.
+    near = shown.join(pivots, "shingle").groupBy("set_id", "pivot").agg(F.count("*").alias("agreed"))
+    own = Window.partitionBy("set_id").orderBy("agreed", "pivot")
+    least = likeness.least_agreed(F.col("n"))
+    regions = stored(near.withColumns({"so_far": F.sum("agreed").over(own),
+                                       "all": F.sum("agreed").over(Window.partitionBy("set_id"))}).join(sets, "set_id")
+                     .where((F.col("all") >= least) & (2 * F.col("so_far") > least - 1)).select("id", "set_id", "pivot"), "regions")
     chunks = (regions.groupBy("pivot").agg(F.count("*").alias("members")).where("members > 1")
               .select("pivot", F.ceil(F.col("members") / CHUNK_DOCS).cast("int").alias("chunks")))
     chunk = F.pmod(F.xxhash64("set_id"), F.col("chunks")).cast("int")
