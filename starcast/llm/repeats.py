@@ -27,6 +27,7 @@ from starcast.sources.archive import read_table
 
 SPAN = 50
 GRAM = 12
+SIDE = (SPAN - GRAM) // 2
 BATCH_BYTES = 4 << 20
 BUCKET_BYTES = 12 << 20
 POSITION_BITS = 23
@@ -230,10 +231,23 @@ def _repeated_in_bucket(table: pa.Table) -> pa.Table:
     kept = np.flatnonzero(_shared(gram, id_))
     again = id_[kept] > _least_by(_run_hashes(words, start[kept], count[kept]), id_[kept])
     whole, kept = kept[again], kept[~again]
-    kept = kept[_shared(gram[kept], id_[kept])]
 
-    run = np.repeat(kept, count[kept])
+    # A string reaches at least SIDE bytes beyond its gram on one side, where it must be shared too.
+    side = {}
+    for name, offsets, whole_side in (("right", (0, 8, SIDE - 4, SIDE + GRAM - 8), count[kept] + SPAN - 1 - anchor[kept] >= SIDE + GRAM),
+                                      ("left", (-SIDE, 8 - SIDE, -4, GRAM - 8), anchor[kept] >= SIDE)):
+        h, at = np.zeros(len(kept), np.uint64), start[kept] + anchor[kept]
+        for offset in offsets:
+            h = _mixed(h, words[np.maximum(at + offset, 0)].astype(np.uint64))
+        side[name] = whole_side.copy()
+        side[name][whole_side] = _shared(h[whole_side], id_[kept][whole_side])
+    some = side["right"] | side["left"]
+    kept, right, left = kept[some], side["right"][some], side["left"][some]
+
+    run = np.repeat(np.arange(len(kept)), count[kept])
     within = np.arange(len(run)) - np.repeat(np.cumsum(count[kept]) - count[kept], count[kept])
+    likely = np.where(anchor[kept][run] - within <= SIDE, right[run], left[run])
+    run, within = kept[run[likely]], within[likely]
     rows, group = sort_suffixes(words, start[run] + within)
     rows = np.sort(rows[id_[run[rows]] > _least_by(group, id_[run[rows]])])
     run, within = run[rows], within[rows]
