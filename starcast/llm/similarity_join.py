@@ -97,10 +97,11 @@ def shingle_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.nd
     if not len(word_start):
         return np.empty(0, np.uint64), np.zeros(n_texts, np.int64)
     word_end = np.flatnonzero(space & np.r_[False, ~space[:-1]])
-    place = np.arange(len(data)) - np.repeat(np.r_[0, word_start[1:]], np.diff(np.r_[0, word_start[1:], len(data)]))
+    # Each byte's place in its word; only white space comes before the first word.
+    place = np.arange(len(data)) - np.repeat(word_start, np.diff(np.r_[0, word_start[1:], len(data)]))
     longest = int((word_end - word_start).max())
     powers = np.multiply.accumulate(np.full(max(longest, 1), _STEP, np.uint64))
-    terms = np.where(space, np.uint64(0), _BYTE[data] * powers[np.minimum(place, longest - 1)])
+    terms = np.where(space, np.uint64(0), _BYTE[data] * powers[np.clip(place, 0, longest - 1)])
     word = _mix(np.add.reduceat(terms, word_start))
     text = np.searchsorted(text_ends, word_start, "right")
     n_words = np.bincount(text, minlength=n_texts)
@@ -284,9 +285,12 @@ def _join_region(likeness: Likeness):
         texts = (expand(t.as_py()).decode() for t in table.column("text"))
         flat, sizes = map(np.concatenate, zip(*(shingle_sets(group, likeness.words) for group in _in_groups(texts))))
         ids = _set_ids(flat, sizes)
+        wanted = table.column("set_id").to_numpy()
         # Rows that share an id with another text may have brought that text's set along.
-        _, rows = np.unique(np.where(ids == table.column("set_id").to_numpy(), ids, 0), return_index=True)
-        rows = rows[ids[rows] == table.column("set_id").to_numpy()[rows]]
+        _, rows = np.unique(np.where(ids == wanted, ids, 0), return_index=True)
+        rows = rows[ids[rows] == wanted[rows]]
+        if not np.isin(wanted, ids[rows]).all():
+            raise ValueError("a set of shingles came without its text")
         links = RegionJoin(flat, sizes, likeness).run(rows)
         return pa.table({"a": pa.array(ids[[a for a, _ in links]] if links else [], pa.int64()),
                          "b": pa.array(ids[[b for _, b in links]] if links else [], pa.int64())})
@@ -324,7 +328,7 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), id_col: st
         F.sequence(F.lit(0), F.col("chunks") - 1), lambda c: F.struct(
             "pivot", F.least(c, chunk).alias("low"), F.greatest(c, chunk).alias("high")))).alias("cell"))
     members = met.groupBy("id", "set_id").agg(F.collect_list("cell").alias("cells"))
-    placed = (texts.select("id", compressed(F.col("text")).alias("text")).join(members, "id")
+    placed = (texts.where(F.col("text").isNotNull()).select("id", compressed(F.col("text")).alias("text")).join(members, "id")
               .select("set_id", "text", F.explode("cells").alias("cell")))
     links = placed.groupBy("cell").applyInArrow(_join_region(likeness), "a long, b long")
 

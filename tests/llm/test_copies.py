@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from starcast.llm import components, repeats, sharding, similarity_join, vector_search
@@ -69,6 +70,33 @@ def test_near_duplicates_of_repeated_rows_and_empty_tables(spark):
     assert similarity_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_a_set_does_not_depend_on_what_comes_before_it():
+    alone, _ = similarity_join.shingle_sets(["one two three four five"], 4)
+    for before in ([], [None], ["", None, " \n "]):
+        for space in ("", " ", "\n" * 40):
+            flat, sizes = similarity_join.shingle_sets([*before, space + "one two three four five"], 4)
+            assert sizes.tolist() == [0] * len(before) + [2]
+            assert flat.tolist() == alone.tolist()
+
+
+def test_near_duplicates_after_white_space_and_missing_texts(spark):
+    words = [f"w{k}" for k in range(60)]
+    near = " ".join([*words[:-1], "other"])
+    rows = [(1, None), (2, " ".join(words)), (3, "\n  " + near), (4, ""), (5, " " + " ".join(words)), (6, " x y"), (7, " x y"), (2, None)]
+    docs = spark.createDataFrame(rows, TEXTS).coalesce(1)
+    got = {r["doc_id"]: r["component_id"] for r in similarity_join.near_duplicates(docs).where("n_shingles > 0").collect()}
+    assert got == {2: 2, 3: 2, 5: 2, 6: 6, 7: 6}
+    pair = spark.createDataFrame([(1, "  " + " ".join(words)), (2, "\t" + near)], TEXTS).repartition(2)
+    assert {r["component_id"] for r in similarity_join.near_duplicates(pair).collect()} == {1}
+
+
+def test_a_set_that_comes_without_its_text_is_an_error():
+    packed = zstandard.ZstdCompressor().compress(b"one two three four five")
+    table = pa.table({"set_id": pa.array([1], pa.int64()), "text": pa.array([packed], pa.binary())})
+    with pytest.raises(ValueError, match="without its text"):
+        similarity_join._join_region(Likeness())(table)
+
+
 def test_components_of_chains_stars_and_loops(spark):
     chain = [(i, i + 1) for i in range(50)]
     star = [(100, i) for i in range(101, 160)]
