@@ -4,12 +4,15 @@ Pages of one host share a layout. Every page votes for the container that holds
 running text, named by its path of tags and classes without digits; per host the path with
 the most votes wins. The pages are then read again and the text inside the winning path is
 kept, so a page with little text of its own still gets the right container.
+
+Menus, comments and the like are no part of the article. An element is taken for one of them by
+its name, unless it turns out to be a wrapper around the article.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -25,7 +28,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption "
              "figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary "
              "table tbody tfoot thead tr ul".split())
-NEVER = set("aside button canvas dialog footer form head iframe menu nav noscript object script select style svg "
+NEVER = set("aside button canvas dialog footer head iframe menu nav noscript object script select style svg "
             "template textarea title".split())
 # Blocks that hold text themselves rather than other blocks.
 LEAVES = set("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary tr".split())
@@ -35,6 +38,8 @@ NOISE = set("ad ads advert adverts advertisement advertising banner sponsor spon
             "complementary menu nav navbar navigation breadcrumb breadcrumbs cookie cookies consent gdpr notice notices "
             "popup modal newsletter subscribe signup login share sharing social comment comments disqus reply replies "
             "respond related recommended footer contentinfo masthead toolbar pagination pager search".split())
+# Readers' own text can outweigh the article.
+READERS = set("comment comments disqus reply replies respond".split())
 # A new element of the first kind ends an open one of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -42,47 +47,83 @@ ARTICLE_WEIGHT = 3.0
 NESTED_WEIGHT = 0.5
 
 
+class _Doubtful:
+    """An element that is left out unless it wraps the article."""
+
+    __slots__ = ("outer", "firm", "holds_article", "running", "skipped")
+
+    def __init__(self, outer, firm):
+        self.outer, self.firm = outer, firm
+        self.holds_article = self.skipped = False
+        self.running = 0.0
+
+
 class _Element:
-    __slots__ = ("tag", "path", "skipped", "inside", "in_article", "own", "nested")
+    __slots__ = ("tag", "path", "never", "doubt", "in_article", "in_link")
 
-    def __init__(self, tag, path, skipped, inside, in_article):
-        self.tag, self.path, self.skipped, self.inside, self.in_article = tag, path, skipped, inside, in_article
-        self.own = self.nested = 0
+    def __init__(self, tag, path, never, doubt, in_article, in_link):
+        self.tag, self.path, self.never, self.doubt = tag, path, never, doubt
+        self.in_article, self.in_link = in_article, in_link
 
 
 class _Page(HTMLParser):
-    """Collects a page's blocks of text; ``within`` names the path whose text is wanted."""
+    """A page's blocks of text, each with the path of its container."""
 
-    def __init__(self, html: str, within: int | None = None):
+    def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self._within = within
-        self._open = [_Element("", 0, False, within == 0, False)]
+        self._doubts = [_Doubtful(None, False)]
+        self._open = [_Element("", 0, False, self._doubts[0], False, False)]
         self._tags: Counter = Counter()
-        self._text: list[str] = []
-        self.blocks: list[str] = []
-        self.scores: dict[int, float] = defaultdict(float)
+        self._text: list[tuple[_Doubtful, str]] = []
+        self._raw: list[tuple[int, list[tuple[_Doubtful, str]]]] = []
+        self._outer: dict[int, int | None] = {0: None}
+        self._articles: set[int] = set()
         self.feed(html)
         self.close()
         self._end_block()
-        while self._open:
-            self._pop()
+        self._judge()
+        self._blocks = [(path, text) for path, parts in self._raw
+                        if (text := " ".join("".join(t for d, t in parts if not d.skipped).split()))]
 
     def _end_block(self) -> None:
-        text = " ".join("".join(self._text).split())
-        self._text.clear()
-        if text:
-            home = next(e for e in reversed(self._open) if e.tag in BLOCKS - LEAVES or not e.tag)
-            home.own += len(text)
-            if self._open[-1].inside:
-                self.blocks.append(text)
+        if self._text:
+            self._raw.append((self._open[-1].path, self._text))
+            self._text = []
+
+    def _judge(self) -> None:
+        """Doubtful elements stay when they hold the article's headline, <main> or most of the running text."""
+        page, *doubts = self._doubts
+        for d in reversed(doubts):
+            d.outer.holds_article |= d.holds_article
+            if d.holds_article or not d.firm:
+                d.outer.running += d.running
+        for d in doubts:
+            wraps = d.holds_article or (not d.firm and 2 * d.running > page.running)
+            d.skipped = d.outer.skipped or not wraps
+
+    def best(self) -> int | None:
+        """The path of the container with the most running text; None for a page without text."""
+        own: Counter = Counter()
+        for path, text in self._blocks:
+            own[path] += len(text)
+        whole = Counter(own)
+        # A container is known before those inside it.
+        for path in reversed(self._outer):
+            if whole[path] and (outer := self._outer[path]) is not None:
+                whole[outer] += whole[path]
+        scores = {path: (own[path] + NESTED_WEIGHT * (n - own[path])) * (ARTICLE_WEIGHT if path in self._articles else 1.0)
+                  for path, n in whole.items() if n}
+        return max(scores, key=lambda path: (scores[path], path)) if scores else None
+
+    def within(self, path: int) -> list[str]:
+        inside = {path}
+        for inner, outer in self._outer.items():
+            if outer in inside:
+                inside.add(inner)
+        return [text for home, text in self._blocks if home in inside]
 
     def _pop(self) -> None:
-        e = self._open.pop()
-        self._tags[e.tag] -= 1
-        if e.own or e.nested:
-            self.scores[e.path] += (e.own + NESTED_WEIGHT * e.nested) * (ARTICLE_WEIGHT if e.tag in ARTICLE else 1.0)
-            if self._open:
-                self._open[-1].nested += e.own + e.nested
+        self._tags[self._open.pop().tag] -= 1
 
     def _close(self, tags: set[str]) -> None:
         while self._open[-1].tag not in tags:
@@ -95,7 +136,7 @@ class _Page(HTMLParser):
             if self._tags["p"]:
                 self._close({"p"})
         elif tag in ("br", "td", "th"):
-            self._text.append(" ")
+            self._text.append((self._open[-1].doubt, " "))
         if tag in VOID:
             return
         if ends := ENDS.get(tag):
@@ -104,14 +145,25 @@ class _Page(HTMLParser):
                 self._close({inner})
         up = self._open[-1]
         named = {k: v or "" for k, v in attrs if k in ("class", "id", "role")}
-        skipped = up.skipped or tag in NEVER or (tag == "header" and not up.in_article)
-        if not skipped and named and tag not in ARTICLE | {"html", "body"}:
-            skipped = not NOISE.isdisjoint(re.split(r"[^a-z]+", " ".join(named.values()).lower()))
+        never = up.never or tag in NEVER or (tag == "header" and not up.in_article)
+        doubt = up.doubt
+        if not never and (named or tag == "form") and tag not in ARTICLE | {"html", "body"}:
+            words = set(re.split(r"[^a-z]+", " ".join(named.values()).lower())) - {""}
+            if tag == "form" or words & NOISE:
+                # A name of nothing else, such as "cookie-notice", is no wrapper's, however long the text.
+                doubt = _Doubtful(up.doubt, bool(words) and (words <= NOISE or bool(words & READERS)))
+                self._doubts.append(doubt)
+        in_article = up.in_article or tag in ARTICLE
+        if not never and (tag == "main" or (tag == "h1" and in_article)):
+            doubt.holds_article = True
         path = up.path
         if tag in BLOCKS - LEAVES:
             kind = " ".join(sorted(re.sub(r"\d+", "", named.get("class", "")).split()))
             path = xxhash.xxh64_intdigest(f"{path}>{tag}.{kind}") >> 1
-        self._open.append(_Element(tag, path, skipped, up.inside or path == self._within, up.in_article or tag in ARTICLE))
+            self._outer.setdefault(path, up.path)
+            if tag in ARTICLE:
+                self._articles.add(path)
+        self._open.append(_Element(tag, path, never, doubt, in_article, up.in_link or tag == "a"))
         self._tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -121,23 +173,26 @@ class _Page(HTMLParser):
             self._close({tag})
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].skipped:
-            self._text.append(data)
+        e = self._open[-1]
+        if not e.never:
+            self._text.append((e.doubt, data))
+            if not e.in_link:
+                e.doubt.running += len(data.strip()) * (ARTICLE_WEIGHT if e.in_article else 1.0)
 
 
 def best_path(html: str | None) -> int | None:
-    """The path of the container with the most running text; None for a page without text."""
-    scores = _Page(html or "").scores
-    return max(scores, key=lambda path: (scores[path], path)) if scores else None
+    """The path of the container that holds the page's article; None for a page without text."""
+    return _Page(html or "").best()
 
 
 def text_within(html: str | None, path: int | None) -> str:
     """Blocks of text inside ``path``, or inside the page's own best container if it lacks that path."""
     if not html:
         return ""
-    blocks = _Page(html, path).blocks if path is not None else []
-    if not blocks and (own := best_path(html)) is not None:
-        blocks = _Page(html, own).blocks
+    page = _Page(html)
+    blocks = page.within(path) if path is not None else []
+    if not blocks and (own := page.best()) is not None:
+        blocks = page.within(own)
     return "\n\n".join(blocks)
 
 

@@ -44,6 +44,24 @@ def test_hosts_agree_on_a_container(spark):
     assert got[0] == " ".join(["Words of the story go on."] * 20)
 
 
+STORY = "Words of the story go on. " * 20
+
+
+@pytest.mark.parametrize("start, end", [
+    ("<div class='content has-sidebar'>", "</div>"), ("<div id='search-results-page'>", "</div>"), ("<form id='aspnetForm'>", "</form>"),
+    ("<form><div class='with-comments'><main>", "</main></div></form>"),
+    ("<div class='sidebar'><article><h1>Story</h1>", "</article></div>")])
+def test_wrappers_of_the_article_are_no_noise(start, end):
+    html = page(f"{start}<p>{STORY}</p><div class='sidebar'>Elsewhere</div>{end}")
+    assert page_text.text_within(html, page_text.best_path(html)).removeprefix("Story\n\n") == STORY.strip()
+
+
+def test_long_comments_and_notices_stay_out():
+    html = page(f"<div class='story'><p>{STORY}</p></div><div class='comments-area'><article class='comment'>{'I agree. ' * 500}</article></div>")
+    assert page_text.text_within(html, page_text.best_path(html)) == STORY.strip()
+    assert page_text.text_within("<div class='cookie-notice'><p>We use cookies</p></div>", None) == ""
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 3000 + "deep" + "</div>" * 3000
     pages = [(None, None), ("x", ""), (None, "just text"), ("http://a.example", "<p>unclosed <b>tag"), ("http://b.example", deep),
