@@ -1,7 +1,8 @@
 """Main text of web pages, found by the consensus of each host's pages.
 
 Pages of one host share a layout. Every page votes for the container that holds most of its
-running text, named by its path of tags and classes without digits; per host the path with
+running text, widened to take in the headline and the text beside it, and named by its path of
+tags and classes without digits; per host the path with
 the most votes wins. The pages are then read again and the text inside the winning path is
 kept, so a page with little text of its own still gets the right container.
 
@@ -32,6 +33,10 @@ NEVER = set("aside button canvas dialog footer head iframe menu nav noscript obj
             "template textarea title".split())
 # Blocks that hold text themselves rather than other blocks.
 LEAVES = set("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary tr".split())
+# Blocks inside a text: an article is never just one of them.
+PARTS = set("blockquote dl figure ol table tbody tfoot thead ul".split())
+CONTAINERS = BLOCKS - LEAVES - PARTS
+HEADINGS = {f"h{level}": level for level in range(1, 7)}
 ARTICLE = {"article", "main"}
 # An element named so by its class, id or role is no part of the article.
 NOISE = set("ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion sidebar aside "
@@ -59,11 +64,11 @@ class _Doubtful:
 
 
 class _Element:
-    __slots__ = ("tag", "path", "never", "doubt", "in_article", "in_link")
+    __slots__ = ("tag", "path", "never", "doubt", "in_article", "in_link", "level")
 
-    def __init__(self, tag, path, never, doubt, in_article, in_link):
+    def __init__(self, tag, path, never, doubt, in_article, in_link, level):
         self.tag, self.path, self.never, self.doubt = tag, path, never, doubt
-        self.in_article, self.in_link = in_article, in_link
+        self.in_article, self.in_link, self.level = in_article, in_link, level
 
 
 class _Page(HTMLParser):
@@ -72,22 +77,23 @@ class _Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self._doubts = [_Doubtful(None, False)]
-        self._open = [_Element("", 0, False, self._doubts[0], False, False)]
+        self._open = [_Element("", 0, False, self._doubts[0], False, False, 0)]
         self._tags: Counter = Counter()
         self._text: list[tuple[_Doubtful, str]] = []
-        self._raw: list[tuple[int, list[tuple[_Doubtful, str]]]] = []
+        self._raw: list[tuple[int, int, list[tuple[_Doubtful, str]]]] = []
         self._outer: dict[int, int | None] = {0: None}
         self._articles: set[int] = set()
+        self._whole_page = {0}
         self.feed(html)
         self.close()
         self._end_block()
         self._judge()
-        self._blocks = [(path, text) for path, parts in self._raw
+        self._blocks = [(path, level, text) for path, level, parts in self._raw
                         if (text := " ".join("".join(t for d, t in parts if not d.skipped).split()))]
 
     def _end_block(self) -> None:
         if self._text:
-            self._raw.append((self._open[-1].path, self._text))
+            self._raw.append((self._open[-1].path, self._open[-1].level, self._text))
             self._text = []
 
     def _judge(self) -> None:
@@ -104,7 +110,7 @@ class _Page(HTMLParser):
     def best(self) -> int | None:
         """The path of the container with the most running text; None for a page without text."""
         own: Counter = Counter()
-        for path, text in self._blocks:
+        for path, _, text in self._blocks:
             own[path] += len(text)
         whole = Counter(own)
         # A container is known before those inside it.
@@ -113,14 +119,58 @@ class _Page(HTMLParser):
                 whole[outer] += whole[path]
         scores = {path: (own[path] + NESTED_WEIGHT * (n - own[path])) * (ARTICLE_WEIGHT if path in self._articles else 1.0)
                   for path, n in whole.items() if n}
-        return max(scores, key=lambda path: (scores[path], path)) if scores else None
-
-    def within(self, path: int) -> list[str]:
+        if not scores:
+            return None
+        path = max(scores, key=lambda path: (scores[path], path))
+        return path if path in self._articles else self._with_neighbours(self._with_headline(path), own, whole)
+
+    def _upwards(self, path: int | None) -> list[int]:
+        """``path`` and all containers around it."""
+        found = []
+        while path is not None:
+            found.append(path)
+            path = self._outer[path]
+        return found
+
+    def _with_headline(self, path: int) -> int:
+        """The smallest container that holds ``path`` and the headline before it."""
+        inside = self._inside(path)
+        if any(level == 1 and home in inside for home, level, _ in self._blocks):
+            return path
+        first = next(i for i, (home, _, _) in enumerate(self._blocks) if home in inside)
+        titled = self._blocks[first][1] > 0
+        for wanted in (1,) if titled else (1, 2):
+            homes = [home for home, level, _ in self._blocks[:first] if level == wanted]
+            if homes:
+                around = set(self._upwards(homes[-1]))
+                both = next(p for p in self._upwards(path) if p in around)
+                # Far from a text with a title of its own, it is the site's name; a lesser one is another text's.
+                return path if both in self._whole_page and (titled or wanted > 1) else both
+        return path
+
+    def _with_neighbours(self, path: int, own: Counter, whole: Counter) -> int:
+        """The container whose own text stands beside ``path``, if there is one."""
+        inside = self._inside(path)
+        titled = any(level == 1 and home in inside for home, level, _ in self._blocks)
+        for outer in self._upwards(path)[1:]:
+            if titled and outer in self._whole_page:
+                break
+            if own[outer]:
+                path = outer
+            elif whole[outer] > whole[path]:
+                break
+        return path
+
+    def _inside(self, path: int) -> set[int]:
         inside = {path}
         for inner, outer in self._outer.items():
             if outer in inside:
                 inside.add(inner)
-        return [text for home, text in self._blocks if home in inside]
+        return inside
+
+    def within(self, path: int) -> list[str]:
+        inside = self._inside(path)
+        return [text for home, _, text in self._blocks if home in inside]
 
     def _pop(self) -> None:
         self._tags[self._open.pop().tag] -= 1
@@ -157,13 +207,15 @@ class _Page(HTMLParser):
         if not never and (tag == "main" or (tag == "h1" and in_article)):
             doubt.holds_article = True
         path = up.path
-        if tag in BLOCKS - LEAVES:
+        if tag in CONTAINERS:
             kind = " ".join(sorted(re.sub(r"\d+", "", named.get("class", "")).split()))
             path = xxhash.xxh64_intdigest(f"{path}>{tag}.{kind}") >> 1
             self._outer.setdefault(path, up.path)
             if tag in ARTICLE:
                 self._articles.add(path)
-        self._open.append(_Element(tag, path, never, doubt, in_article, up.in_link or tag == "a"))
+            if tag in ("html", "body"):
+                self._whole_page.add(path)
+        self._open.append(_Element(tag, path, never, doubt, in_article, up.in_link or tag == "a", HEADINGS.get(tag, up.level)))
         self._tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:

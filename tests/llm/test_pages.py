@@ -56,6 +56,20 @@ def test_wrappers_of_the_article_are_no_noise(start, end):
     assert page_text.text_within(html, page_text.best_path(html)).removeprefix("Story\n\n") == STORY.strip()
 
 
+@pytest.mark.parametrize("main, want", [
+    ("<div class='post'><h1>Title</h1><div class='body'><p>{0}</p></div></div>", ["Title", STORY]),
+    ("<div class='post'><div class='top'><h1>Title</h1></div><div class='body'><h2>Part</h2><p>{0}</p></div></div>", ["Title", "Part", STORY]),
+    ("<h1>Title</h1><div class='body'><p>{0}</p></div>", ["Title", STORY]),
+    ("<div class='post'><p>Lead.</p><ul><li>{0}</ul></div>", ["Lead.", STORY]),
+    ("<div class='post'><p>Lead.</p><table><tr><td>{0}</table><p>End.</p></div>", ["Lead.", STORY, "End."]),
+    ("<div class='post'><p>Lead.</p><blockquote><p>{0}</p></blockquote></div>", ["Lead.", STORY]),
+    ("<div class='post'><p>Lead.</p><div><div class='body'><p>{0}</p></div></div></div>", ["Lead.", STORY])])
+def test_articles_keep_their_headline_and_lead(spark, main, want):
+    story = "<div class='teaser'><p>Elsewhere.</p></div>" if "post" in main else ""
+    pages = [(f"http://a.example/{i}", page(main.format(STORY) + story)) for i in range(2)]
+    assert texts(spark, pages)[1] == "\n\n".join(t.strip() for t in want)
+
+
 def test_long_comments_and_notices_stay_out():
     html = page(f"<div class='story'><p>{STORY}</p></div><div class='comments-area'><article class='comment'>{'I agree. ' * 500}</article></div>")
     assert page_text.text_within(html, page_text.best_path(html)) == STORY.strip()
