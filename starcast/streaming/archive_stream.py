@@ -14,6 +14,7 @@ it belongs to, and no state grows inside the streaming engine.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,30 +101,44 @@ def _compacted(spark: SparkSession, out_root: str) -> tuple[str | None, int]:
     return (f"{root}/through={last}" if done else None), last
 
 
-def stored_hourly_activity(spark: SparkSession, out_root: str) -> DataFrame:
-    """Rows as stored: the newest compaction and the partial counts of later batches."""
+def _later_batches(spark: SparkSession, out_root: str, last: int) -> dict[int, bool]:
+    """The stored batches above ``last`` in order, and whether each was written to its end."""
+    ids = sorted(int(b.removeprefix("batch=")) for b in tables.children(spark, out_root) if b.startswith("batch="))
+    return {b: tables.path_exists(spark, f"{_batch_path(out_root, b)}/_SUCCESS") for b in ids if b > last}
+
+
+def stored_hourly_activity(spark: SparkSession, out_root: str, through: int | None = None) -> DataFrame:
+    """Rows as stored: the newest compaction and the partial counts of later batches.
+
+    A batch counts once it is written to its end. ``through`` is the last batch to read, all by default.
+    """
     path, last = _compacted(spark, out_root)
-    names = tables.children(spark, out_root)
-    later = [f"{out_root}/{b}" for b in names if b.startswith("batch=") and int(b.removeprefix("batch=")) > last]
+    later = [_batch_path(out_root, b) for b, done in _later_batches(spark, out_root, last).items()
+             if done and (through is None or b <= through)]
     return spark.read.parquet(*([path] if path else []), *later)
 
 
 def compact_hourly_activity(spark: SparkSession, out_root: str) -> None:
-    """Sum everything stored so far into one row per repository and window.
+    """Sum what is stored so far into one row per repository and window.
 
     The sums are written beside the batches and count only once they are complete, so an
     interrupted run changes nothing. From then on the batches they hold are no longer read, also
-    when the stream repeats one of them; the storage's own expiry may remove them.
+    when the stream repeats one of them; the storage's own expiry may remove them. A batch whose
+    write was cut short is still to be repeated, so the sums end before the first such batch.
     """
     _, last = _compacted(spark, out_root)
-    batches = [int(b.removeprefix("batch=")) for b in tables.children(spark, out_root) if b.startswith("batch=")]
-    if max(batches, default=-1) > last:
-        hourly_activity(spark, out_root).write.mode("overwrite").parquet(f"{out_root}/_compacted/through={max(batches)}")
+    done = [b for b, _ in takewhile(lambda batch: batch[1], _later_batches(spark, out_root, last).items())]
+    if done:
+        (_summed(stored_hourly_activity(spark, out_root, done[-1]))
+         .write.mode("overwrite").parquet(f"{out_root}/_compacted/through={done[-1]}"))
 
 
 def hourly_activity(spark: SparkSession, out_root: str) -> DataFrame:
     """The hourly windows so far: the stored counts, summed."""
-    parts = stored_hourly_activity(spark, out_root)
+    return _summed(stored_hourly_activity(spark, out_root))
+
+
+def _summed(parts: DataFrame) -> DataFrame:
     return (parts.groupBy("repo_id", "window_start")
             .agg(*[F.sum(c).cast("long").alias(c) for c in ("events", "stars", "pushes")]))
 
