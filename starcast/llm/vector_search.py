@@ -70,9 +70,12 @@ class BlockIndex:
 
 
 def _top(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k best rows of each query, best first, ties by the smaller id."""
+    """The k best rows of each query, best first, ties by the smaller id; repeated rows count once."""
     order = np.lexsort((ids, -scores, query))
     query, ids, scores = query[order], ids[order], scores[order]
+    new = np.ones(len(query), bool)
+    new[1:] = (query[1:] != query[:-1]) | (ids[1:] != ids[:-1]) | (scores[1:] != scores[:-1])
+    query, ids, scores = query[new], ids[new], scores[new]
     starts = np.searchsorted(query, query)
     kept = np.arange(len(query)) - starts < k
     return query[kept], ids[kept], scores[kept]

@@ -184,6 +184,12 @@ def test_search_equals_brute_force(spark):
     assert vector_search.top_k(whole.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_vectors_take_one_place(spark):
+    df = spark.createDataFrame([(1, [1]), *[(2, [9])] * 5, (3, [8]), (4, [7])], "vec_id long, values array<long>")
+    got = vector_search.top_k(df, F.col("vec_id") == 1, 3).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in got] == [(2, 9), (3, 8), (4, 7)]
+
+
 def test_scores_beyond_exact_floats(spark):
     big = 3_000_000_001
     df = spark.createDataFrame([(1, [big, 1]), (2, [big, 0]), (3, [big, 2])], "vec_id long, values array<long>")
