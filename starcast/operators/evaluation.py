@@ -6,8 +6,10 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from starcast.functions import features as fx
+from starcast.session import checkpoint_root
 
 # The dashboard's threshold range, swept in steps of 0.05, plus its top value.
 SWEEP_THRESHOLDS = [round(0.50 + 0.05 * i, 2) for i in range(10)] + [0.99]
@@ -128,3 +130,26 @@ def predicted_vs_actual(audit: DataFrame) -> DataFrame:
     p, a = F.col("viral_pred") == 1, F.col("actual_viral") == 1
     return audit.agg(F.count("*").alias("rows"), F.count_if(p).alias("predicted"),
                      F.count_if(a).alias("actual"), F.count_if(p & a).alias("both"))
+
+
+def ranking_areas(scored: DataFrame, group: str, prob: str = "prob", truth: str = "label") -> DataFrame:
+    """Per group, the chance that a random positive row has a higher probability than a random negative one.
+
+    Equal probabilities count half; the area is null where a class is missing. Rows are first counted
+    per distinct probability. Those counts are summed up in order range by range, with what lies in
+    the ranges before, so no task orders a whole group; all sums are of whole numbers.
+    """
+    checkpoint_root(scored.sparkSession)
+    y = F.col(truth) == 1
+    counts = scored.groupBy(group, prob).agg(F.count_if(y).alias("pos"), F.count_if(~y).alias("neg"))
+    # Range borders are sampled anew on every run, so rows and sums must come from the same one.
+    laid = counts.repartitionByRange(group, prob).withColumn("part", F.spark_partition_id()).checkpoint()
+    sum_before = lambda c, keys, order: F.coalesce(F.sum(c).over(
+        Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = laid.groupBy(group, "part").agg(F.sum("neg").alias("neg_here"))
+    parts = parts.select(group, "part", sum_before("neg_here", [group], "part").alias("neg_earlier"))
+    placed = laid.withColumn("neg_below", sum_before("neg", [group, "part"], prob)).join(parts, [group, "part"])
+    whole = lambda c: c.cast("decimal(38,0)")
+    won = F.sum(whole(F.col("pos")) * (2 * (F.col("neg_earlier") + F.col("neg_below")) + F.col("neg")))
+    pairs = 2 * F.sum("pos").cast("double") * F.sum("neg").cast("double")
+    return placed.groupBy(group).agg(F.try_divide(won.cast("double"), pairs).alias("area"))

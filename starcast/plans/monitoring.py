@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast import schemas
 from starcast.functions import features as fx
-from starcast.operators import evaluation, features, metrics, models, parsing, ranking, sampling
+from starcast.operators import evaluation, features, lockstep, metrics, models, parsing, ranking, sampling
 from starcast.operators.features import as_date
 from starcast.plans import scoring, serving, training
 from starcast.session import scratch_path
@@ -20,6 +20,9 @@ RUN_HOUR = 6  # a day's run starts at this hour (UTC) of the next day
 REPLAY_DAYS = ("2026-03-01", "2026-03-10")
 REFIT_DAYS = ("2026-02-16", "2026-02-23", "2026-03-02")
 BANDS = 10
+BREAKOUT_STARS = 20
+BREAKOUT_DAYS = ("2026-03-03", "2026-03-10")
+UNSEEN_FROM = "2026-03-01"  # the model's training rows end before this day
 
 
 def _events_with_arrival(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +97,7 @@ def probability_calibration(spark: SparkSession, root: str) -> DataFrame:
     return every.join(found, ["label", "band"], "left").withColumn("rows", F.coalesce("rows", F.lit(0)).cast("long"))
 
 
-def _viral_model(spark: SparkSession, root: str, store: str | None):
+def viral_model(spark: SparkSession, root: str, store: str | None = None):
     """The newest saved viral model; without one, the retrain job runs first."""
     store = training.models_root(spark, store)
     if model_store.newest_path(spark, store, training.VIRAL_MODEL) is None:
@@ -104,7 +107,7 @@ def _viral_model(spark: SparkSession, root: str, store: str | None):
 
 def score_drift(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Published probabilities beside those of the newest model on the stored and on fresh inputs."""
-    model = _viral_model(spark, root, store)
+    model = viral_model(spark, root, store)
     snapshot = read_scored_repos(spark, root)
     day = snapshot.agg(F.max("date")).first()[0]
     fresh_inputs = features.features_for_day(scoring.gold_window(spark, root, day), day)
@@ -134,7 +137,7 @@ def replay_daily_runs(spark: SparkSession, root: str, first=REPLAY_DAYS[0], last
     Every day's predictions are stored under ``history`` by date, replacing only that day's on a
     rerun, and come back beside what happened on the two days after.
     """
-    model = _viral_model(spark, root, store)
+    model = viral_model(spark, root, store)
     history = history or scratch_path(spark, "prediction-history")
     events = _events_with_arrival(spark, root)
     span = events.agg(F.min("date"), F.max("date")).first()
@@ -186,3 +189,79 @@ def walk_forward_backtest(spark: SparkSession, root: str, refit_days=REFIT_DAYS)
         F.count("*").alias("rows"), F.count_if(hit).alias("actual"), F.count_if(said).alias("predicted"),
         F.count_if(hit & said).alias("tp"), F.count_if(~hit & said).alias("fp"), F.count_if(hit & ~said).alias("fn"))
     return evaluation.binary_metrics_from_counts(counts).drop("fp", "fn")
+
+
+def breakouts(gold: DataFrame, first, last, threshold: int = BREAKOUT_STARS) -> DataFrame:
+    """Repositories and days in [first, last] on which the stars of two days reach ``threshold`` anew.
+
+    The two days are the row's date and the one before it; their stars lay below the threshold when
+    counted a day earlier. Days without a row count no stars.
+    """
+    # A day's stars belong to the sum of its own date and of the next, and to the earlier sums of the two after.
+    shifted = gold.select("repo_id", "stars", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("ago"), F.col("date").alias("day"))
+    sums = (shifted.select("repo_id", F.date_add("day", F.col("ago")).alias("date"), "ago", "stars")
+            .where(F.col("date").between(F.lit(as_date(first)), F.lit(as_date(last)))).groupBy("repo_id", "date")
+            .agg(F.sum(F.when(F.col("ago") < 2, F.col("stars")).otherwise(0)).alias("stars_2d"),
+                 F.sum(F.when(F.col("ago") > 0, F.col("stars")).otherwise(0)).alias("earlier")))
+    return sums.where((F.col("stars_2d") >= threshold) & (F.col("earlier") < threshold)).select("repo_id", "date", "stars_2d")
+
+
+def lead_times(found: DataFrame, runs: DataFrame) -> DataFrame:
+    """Breakouts with what the scoring runs of the two days before said, and how early one predicted them."""
+    said = runs.select("repo_id", F.explode(F.array(F.lit(1), F.lit(2))).alias("ahead"), F.col("date").alias("run_date"), "viral_prob", "viral_pred")
+    said = said.select("repo_id", F.date_add("run_date", F.col("ahead")).alias("date"), "ahead", "viral_prob", "viral_pred")
+    per_day = said.groupBy("repo_id", "date").agg(
+        F.count("*").alias("scored_days"), F.max("viral_prob").alias("top_prob"),
+        F.max(F.when(F.col("viral_pred") == 1, F.col("ahead")).otherwise(0)).alias("lead_days"))
+    return found.join(per_day, ["repo_id", "date"], "left").select(
+        "repo_id", "date", "stars_2d", F.coalesce("scored_days", F.lit(0)).cast("int").alias("scored_days"), "top_prob",
+        F.coalesce("lead_days", F.lit(0)).cast("int").alias("lead_days"))
+
+
+def breakout_lead_time(spark: SparkSession, root: str, first=BREAKOUT_DAYS[0], last=BREAKOUT_DAYS[1], store: str | None = None) -> DataFrame:
+    """Every newly popular repository, and how many days ahead the daily scoring runs had predicted it."""
+    runs = replay_daily_runs(spark, root, store=store)
+    return lead_times(breakouts(all_gold(spark, root), first, last), runs)
+
+
+def lockstep_stargazers(spark: SparkSession, root: str, minutes: int = lockstep.WINDOW_MINUTES,
+                        least: int = lockstep.LEAST_MEETINGS) -> DataFrame:
+    """Pairs of accounts that keep starring the same repositories within an hour: a mark of bought stars."""
+    path = scratch_path(spark, "stars")
+    (parsing.silver_events(read_event_lines(spark, root)).where("event_type = 'WatchEvent'")
+     .select("repo_id", "actor_id", "created_at").write.parquet(path))
+    return lockstep.lockstep_pairs(spark.read.parquet(path), minutes, least)
+
+
+def scrambled_areas(table: DataFrame, model, label: str = "viral", seed: int = sampling.SEED) -> DataFrame:
+    """The model's ranking area on labelled rows, as they are and with one input at a time scrambled.
+
+    Every row has another as its donor, drawn by a random order that only the keys and the seed
+    decide. An input is scrambled by taking each row's value from its donor.
+    """
+    path = scratch_path(table.sparkSession, "scrambled")
+    inputs = F.struct(*schemas.MODEL_INPUTS)
+    rows = ranking.global_rank(table.select("repo_id", "date", F.col(label).alias("label"), inputs.alias("own")),
+                               [F.asc("repo_id"), F.asc("date")], "position")
+    donors = sampling.shuffled(table.select("repo_id", "date", inputs.alias("donor")), seed).select("position", "donor")
+    rows.join(donors, "position").write.parquet(path)
+    rows = table.sparkSession.read.parquet(path)
+    variants = [F.struct(F.lit(name).alias("feature"), *[F.col("donor" if c == name else "own")[c].alias(c) for c in schemas.MODEL_INPUTS])
+                for name in ["", *schemas.MODEL_INPUTS]]
+    scored = models.score(model, rows.select("label", F.inline(F.array(*variants))), ["feature", "label"])
+    return evaluation.ranking_areas(scored, "feature")
+
+
+def input_importance(spark: SparkSession, root: str, since=UNSEEN_FROM, store: str | None = None) -> DataFrame:
+    """How much worse the viral model ranks rows it never saw once one of its inputs is scrambled."""
+    model = viral_model(spark, root, store)
+    path = scratch_path(spark, "unseen-rows")
+    features.build_training_set(all_gold(spark, root)).where(F.col("date") >= F.lit(as_date(since))).write.parquet(path)
+    # Eleven areas: one for each input, and the base.
+    areas = {r["feature"]: r["area"] for r in scrambled_areas(spark.read.parquet(path), model).collect()}
+    base = areas.get("")
+    drop = lambda area: None if base is None or area is None else base - area
+    rows = [(name, base, areas.get(name), drop(areas.get(name))) for name in schemas.MODEL_INPUTS]
+    rows.sort(key=lambda r: (-r[3] if r[3] is not None else 0.0, r[0]))
+    return spark.createDataFrame([(*row, i + 1) for i, row in enumerate(rows)],
+                                 "feature string, base_area double, scrambled_area double, area_drop double, rank int")

@@ -76,17 +76,25 @@ def replace_days(df: DataFrame, root: str, days, date_col: str = "date") -> set[
     # Rebalanced by day, a day's rows come in a few files of even size rather than one from every task.
     (with_day_partitions(rows, date_col).drop(date_col).hint("rebalance", *DAY_PARTITIONS).write
      .mode("overwrite").partitionBy(*DAY_PARTITIONS).parquet(staging))
+    filled = swap_partitions(spark, staging, root, [day_partition_path("", day) for day in wanted])
+    return {day for day in wanted if day_partition_path("", day) in filled}
+
+
+def swap_partitions(spark: SparkSession, staging: str, root: str, partitions: list[str]) -> set[str]:
+    """Replace each partition folder of ``root`` by that of ``staging``, then remove the staging folder.
+
+    A partition that ``staging`` lacks is cleared. Returns those that it has.
+    """
     fs, _ = _fs(spark, root)
-    jvm = spark.sparkContext._jvm
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     filled = set()
-    for day in wanted:
-        target = day_partition_path(root, day)
-        fresh = day_partition_path(staging, day)
+    for partition in partitions:
+        target, fresh = (f"{top.rstrip('/')}/{partition.strip('/')}" for top in (root, staging))
         delete_path(spark, target)
         if path_exists(spark, fresh):
-            fs.mkdirs(jvm.org.apache.hadoop.fs.Path(target).getParent())
-            fs.rename(jvm.org.apache.hadoop.fs.Path(fresh), jvm.org.apache.hadoop.fs.Path(target))
-            filled.add(day)
+            fs.mkdirs(path(target).getParent())
+            fs.rename(path(fresh), path(target))
+            filled.add(partition)
     delete_path(spark, staging)
     return filled
 

@@ -22,7 +22,8 @@ from pyspark.sql.window import Window
 
 from starcast import schemas
 from starcast.functions import events as ev
-from starcast.operators import features, metrics, parsing
+from starcast.functions import features as fx
+from starcast.operators import features, metrics, models, parsing
 from starcast.sources import tables
 
 ALERT_STARS = 20
@@ -254,3 +255,57 @@ def run_training_upsert(spark: SparkSession, landing: str, stored_gold: DataFram
 
 def training_table(spark: SparkSession, warehouse: str) -> DataFrame:
     return tables.read_days(spark, f"{warehouse}/training").select(*schemas.TRAINING_COLUMNS)
+
+
+# --- predictions rescored wherever an arrival changes their inputs ---------------------------
+
+PREDICTIONS = ("repo_id long, stars long, avg_stars_7d double, star_velocity double, viral_prob double, viral_pred int, "
+               "data_until timestamp, date date")
+
+
+def rescore_days(spark: SparkSession, gold: DataFrame, arrivals: DataFrame, model, out_root: str, days) -> None:
+    """Score every repository active on ``days`` anew and replace those days of the stored predictions.
+
+    ``arrivals`` has, per repository and date, when the last file with its events landed.
+    """
+    first, last = min(days) - dt.timedelta(days=fx.HISTORY_DAYS), max(days)
+    in_reach = F.col("date").between(F.lit(first), F.lit(last))
+    inputs = features.with_feature_columns(gold.where(in_reach)).where(F.col("date").isin(days))
+    scored = models.score(model, inputs, ["repo_id", "date", "stars", "avg_stars_7d", "star_velocity"], fx.PREDICTION_THRESHOLD)
+    week = Window.partitionBy("repo_id").orderBy(F.unix_date("date")).rangeBetween(-fx.HISTORY_DAYS, 0)
+    until = arrivals.where(in_reach).select("repo_id", "date", F.max("last_arrival").over(week).alias("data_until"))
+    tables.replace_days(scored.join(until, ["repo_id", "date"]).select(
+        "repo_id", "stars", "avg_stars_7d", "star_velocity", F.col("prob").alias("viral_prob"), F.col("pred").alias("viral_pred"),
+        "data_until", "date"), out_root, days)
+
+
+def run_predictions(spark: SparkSession, landing: str, stored_gold: DataFrame, model, warehouse: str, checkpoint: str,
+                    available_now: bool = True):
+    """Keep viral predictions current while archive files arrive.
+
+    Each batch recounts gold of the days its files belong to, and scores those days and the seven
+    after them again, whose means they enter. Repeating a batch writes the same days anew.
+    """
+    silver_root, gold_root, arrivals_root = (f"{warehouse}/{name}" for name in ("silver_batches", "gold", "arrivals"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        (parsing.classify_lines(batch).where("outcome = 'kept'").select(*parsing.SILVER_COLUMNS, "arrived_at")
+         .write.mode("overwrite").partitionBy("date").parquet(_batch_path(silver_root, batch_id)))
+        touched = [r[0] for r in batch.select(ev.file_date(F.col("file_name")).alias("d")).distinct().collect() if r[0] is not None]
+        if not touched:
+            return
+        silver = spark.read.parquet(silver_root).where(F.col("date").isin(touched))
+        tables.replace_days(metrics.daily_metrics(silver), gold_root, touched)
+        tables.replace_days(silver.where("repo_id IS NOT NULL").groupBy("repo_id", "date").agg(F.max("arrived_at").alias("last_arrival")),
+                            arrivals_root, touched)
+        behind = {day + dt.timedelta(days=k) for day in touched for k in range(fx.HISTORY_DAYS + 1)}
+        changed = sorted(behind & (tables.stored_days(spark, gold_root) | set(touched)))
+        rescore_days(spark, _combined_gold(spark, stored_gold, warehouse), tables.read_days(spark, arrivals_root), model,
+                     f"{warehouse}/predictions", changed)
+
+    return _run(archive_stream(spark, landing), handle, checkpoint, available_now)
+
+
+def predictions(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The stored predictions: one row per repository and archive day with events."""
+    return tables.read_days(spark, f"{warehouse}/predictions", schema=PREDICTIONS)
