@@ -195,20 +195,42 @@ def encode(docs: DataFrame, rank_file: bytes, text_col: str = "text", result: st
     return docs.withColumn(result, ids(F.col(text_col)))
 
 
+def _decoded(packed: bytes | None, tokens: list[bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(packed or b"", "<u4").tolist()))
+
+
 def decode(docs: DataFrame, rank_file: bytes, ids_col: str = "token_ids", result: str = "decoded") -> DataFrame:
     """``docs`` with the UTF-8 bytes that each row's packed ids stand for; null ids give no bytes."""
     @F.arrow_udf("binary")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = read_tokens(rank_file).__getitem__
+        tokens = read_tokens(rank_file)
         for packed in batches:
-            yield from binary_batches(b"".join(map(token, np.frombuffer(p.as_py() or b"", "<u4").tolist())) for p in packed)
+            yield from binary_batches(_decoded(p.as_py(), tokens) for p in packed)
 
     return docs.withColumn(result, text(F.col(ids_col)))
 
 
+def round_trip(docs: DataFrame, rank_file: bytes, text_col: str = "text", result: str = "coded") -> DataFrame:
+    """``docs`` with each text's packed ``token_ids`` and the bytes ``decoded`` from them, as ``encode`` and ``decode`` give them.
+
+    One worker does both, so the ids needn't travel in between. ``result`` replaces a column of its name.
+    """
+    kind = pa.struct([("token_ids", pa.binary()), ("decoded", pa.binary())])
+
+    @F.arrow_udf("struct<token_ids: binary, decoded: binary>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, tokens = _load(rank_file)[1], read_tokens(rank_file)
+        for texts in batches:
+            for packed in binary_batches(encoder.encode(t.as_py() for t in texts)):
+                decoded = pa.array([_decoded(p.as_py(), tokens) for p in packed], pa.binary())
+                yield pa.StructArray.from_arrays([packed, decoded], fields=list(kind))
+
+    return docs.withColumn(result, both(F.col(text_col)))
+
+
 def document_token_digests(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: how many tokens, a digest of its ids, and a digest of the text decoded from them."""
     ranks = read_ranks(tokenizer_dir)
-    coded = decode(encode(read_table(spark, root, "documents").select("doc_id", "text"), ranks), ranks)
-    return coded.select("doc_id", F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
-                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    coded = round_trip(read_table(spark, root, "documents").select("doc_id", "text"), ranks)
+    return coded.select("doc_id", F.expr("octet_length(coded.token_ids) div 4").alias("n_tokens"),
+                        F.sha2("coded.token_ids", 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"))

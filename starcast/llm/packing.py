@@ -8,54 +8,75 @@ sequences bucket by bucket, each bucket holding one length.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from starcast.llm.common import binary_batches, free_name
-from starcast.llm.pieces import Ids, PieceEncoder, take
+from starcast.llm.pieces import PATTERN, segments
 from starcast.sources.archive import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 
-_loaded: dict[int, PieceEncoder] = {}
+# tiktoken's pattern engine runs out of stack on longer runs of white space.
+_LONG_GAP = re.compile(r"\s{100000}")
 
 
-def _encoder(tokenizer_json: str) -> PieceEncoder:
-    """The tokenizer with its piece cache, built once per Python worker."""
-    key = hash(tokenizer_json)
-    if key not in _loaded:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+def _byte_letters() -> dict[str, int]:
+    """The byte that each letter of a byte-level tokenizer file stands for.
+
+    Printable Latin-1 characters stand for themselves; the other bytes, in order, have the letters from 256 on.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+class TextEncoder:
+    """The ids that the ``tokenizers`` library gives for a byte-level tokenizer file, several times as fast.
+
+    Tokens of such a file are numbered in the order of their merges, which is all that tiktoken needs.
+    """
 
-        tokenizer = Tokenizer.from_str(tokenizer_json)
+    def __init__(self, tokenizer_json: str):
+        letters = _byte_letters()
+        vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
+        ranks = {bytes(map(letters.__getitem__, token)): i for token, i in vocabulary.items()}
+        self._fast = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._json = tokenizer_json
+
+    def _slow(self, text: str) -> list[int]:
+        tokenizer = Tokenizer.from_str(self._json)
         tokenizer.encode_special_tokens = True
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    def encode(self, text: str | None) -> bytes:
+        """Packed ids of a whole text; none for null."""
+        parts = []
+        for part in segments(text or ""):
+            odd = len(part) > 100_000 and _LONG_GAP.search(part)
+            parts.append(array("I", self._slow(part) if odd else self._fast.encode_ordinary(part)).tobytes())
+        return b"".join(parts)
+
+
+_loaded: dict[int, TextEncoder] = {}
 
-        line_feed = tokenizer.token_to_id("Ċ")
-        encode_one = lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-        def encode_new(pieces: list[str]) -> Ids:
-            # Written on lines of their own, pieces stay apart, and one call encodes them all.
-            # White space would run into the line's end, so such a piece is encoded by itself.
-            is_space = np.array([p[-1].isspace() for p in pieces])
-            lines = "".join(["x\n" if s else p + "\n" for p, s in zip(pieces, is_space)])
-            ids = np.array(encode_one(lines), np.uint32)
-            ends = np.flatnonzero(ids == line_feed)
-            starts = np.r_[0, ends[:-1] + 1]
-            counts = ends - starts
-            for i in np.flatnonzero(is_space).tolist():
-                own = np.array(encode_one(pieces[i]), np.uint32)
-                starts[i], counts[i] = len(ids), len(own)
-                ids = np.concatenate([ids, own])
-            return take(ids, starts, counts), counts
-
-        _loaded[key] = PieceEncoder(encode_new)
+
+def _encoder(tokenizer_json: str) -> TextEncoder:
+    """The tokenizer, built once per Python worker."""
+    key = hash(tokenizer_json)
+    if key not in _loaded:
+        _loaded[key] = TextEncoder(tokenizer_json)
     return _loaded[key]
 
 
@@ -73,13 +94,13 @@ def pack(docs: DataFrame, tokenizer_json: str, text_col: str = "text") -> DataFr
     unsigned 32-bit), ``doc_tokens``, ``sequence_id`` (unique) and ``offset`` (always 0). Every
     document ends with END_ID, so a null or empty text still gives one sequence of one token.
     """
-    end = np.array([END_ID], "<u4").tobytes()
+    end = END_ID.to_bytes(4, "little")
 
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(tokenizer_json)
         for texts in batches:
-            yield from binary_batches(packed + end for packed in encoder.encode(t.as_py() for t in texts))
+            yield from binary_batches(encoder.encode(t.as_py()) + end for t in texts)
 
     made = {"start", "length", "ids", "doc_tokens", "sequence_id", "offset"}
     kept = [c for c in docs.columns if c != text_col and c.lower() not in made]

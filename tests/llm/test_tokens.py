@@ -19,7 +19,7 @@ def odd_texts() -> list[str | None]:
     letters = "ab c1'_ .½é\n\t日ſ²\xa0\x1f s t"
     return [None, "", "  ", "a" * 5000, "ab" * 700 + "x", "½²Ⅷ 12½", "a\x1cb \x85 c\xa0\xa0d", "日本語 テスト  です",
             "'s't're'x x'LL don't", "\n\n  \t x  ", "<|endoftext|> hi", "👩‍👩‍👧 family ", "Ωmega ςigma ١٢٣",
-            "word " * 300_000 + "x  y" * 10,
+            "word " * 300_000 + "x  y" * 10, "a" + " " * 250_000 + "b",
             *("".join(rng.choice(letters) for _ in range(rng.randint(0, 60))) for _ in range(800))]
 
 
@@ -35,6 +35,8 @@ def test_ids_equal_the_library_and_decode_to_the_text(docs):
     texts = odd_texts()
     rows = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).select("doc_id", "token_ids", "decoded").collect()
     assert len(rows) == len(texts)
+    both = byte_bpe.round_trip(docs, ranks).select("doc_id", "coded.*").collect()
+    assert sorted(map(repr, both)) == sorted(map(repr, rows))
     for r in rows:
         text = texts[r["doc_id"]] or ""
         assert np.frombuffer(r["token_ids"], "<u4").tolist() == library.encode_ordinary(text), text[:80]
