@@ -26,6 +26,7 @@ TRAIN_DOCS = 4000
 TRAIN_PASSAGES = 32  # of one document; scoring uses them all
 EPOCHS, BATCH_DOCS, LEARNING_RATE, DECAY = 12, 64, 0.004, 1e-4
 BYTES_AT_ONCE = 1 << 21
+GAP = bytes(16)
 
 
 def encode_passages(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -34,18 +35,19 @@ def encode_passages(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     A passage is described by its byte trigrams, hashed into bins, and by the share of its
     wording that occurred earlier in the document. An empty text is one passage without features.
     """
+    # Zeros after each text keep its last windows out of the next one, so a text is encoded alike in any company.
     raw = [(t or "").encode() for t in texts]
     sizes = np.array([len(r) for r in raw], np.int64)
     counts = np.maximum(1, -(-sizes // PASSAGE_BYTES))
-    data = np.frombuffer(b"".join(raw) + b"\0" * 16, np.uint8)
-    n = int(sizes.sum())
-    starts, first = np.cumsum(sizes) - sizes, np.cumsum(counts) - counts
-    doc = np.repeat(np.arange(len(raw), dtype=np.int64), sizes)
-    passage = first[doc] + (np.arange(n) - starts[doc]) // PASSAGE_BYTES
+    data = np.frombuffer(b"".join(r + GAP for r in raw) + GAP, np.uint8)
+    n, total, first = len(data) - len(GAP), int(counts.sum()), np.cumsum(counts) - counts
+    doc = np.repeat(np.arange(len(raw), dtype=np.int64), sizes + len(GAP))
+    at = np.arange(n) - (np.cumsum(sizes + len(GAP)) - sizes - len(GAP))[doc]
+    inside = at < sizes[doc]
+    passage = np.where(inside, first[doc] + at // PASSAGE_BYTES, total)
     b = data.astype(np.uint32)
     gram = ((b[:n] * 0x9E3779B1 + b[1:n + 1] * 0x85EBCA77 + b[2:n + 2] * 0xC2B2AE3D) & 0xFFFFFFFF) >> 23
-    total = int(counts.sum())
-    grams = np.bincount(passage * GRAM_BINS + gram.astype(np.int64), minlength=total * GRAM_BINS)
+    grams = np.bincount(passage * GRAM_BINS + gram.astype(np.int64), minlength=(total + 1) * GRAM_BINS)[:total * GRAM_BINS]
     out = np.zeros((total, FEATURES), np.float32)
     out[:, :GRAM_BINS] = np.sqrt(grams.reshape(total, GRAM_BINS))
     out /= np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-6)
@@ -54,14 +56,14 @@ def encode_passages(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     eight = np.ndarray(n + 8, "<u8", data, strides=(1,))
     window = (eight[:n] * np.uint64(0x9E3779B97F4A7C15)) ^ (eight[8:n + 8] * np.uint64(0xC2B2AE3D27D4EB4F))
     window ^= window >> np.uint64(32)
-    chosen = np.flatnonzero((window * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(61) == 0)
+    chosen = np.flatnonzero(((window * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(61) == 0) & inside)
     key = window[chosen] + doc[chosen].astype(np.uint64) * np.uint64(0xFF51AFD7ED558CCD)
     order = np.argsort(key, kind="stable")
     again = np.zeros(len(chosen), bool)
     again[order[1:]] = key[order[1:]] == key[order[:-1]]
     seen = np.bincount(passage[chosen], minlength=total)
     out[:, GRAM_BINS] = np.bincount(passage[chosen], weights=again, minlength=total) / np.maximum(seen, 1)
-    out[:, GRAM_BINS + 1] = np.minimum(1.0, np.bincount(passage, minlength=total) / PASSAGE_BYTES) if n else 0
+    out[:, GRAM_BINS + 1] = np.minimum(1.0, np.bincount(passage, minlength=total + 1)[:total] / PASSAGE_BYTES)
     return out, counts
 
 
