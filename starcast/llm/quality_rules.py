@@ -15,12 +15,33 @@ from pyspark.sql import functions as F
 from starcast.llm.common import WORD_BREAK, let
 from starcast.sources.archive import read_table
 
-# Function words of English, German, French and Spanish, frequent in any running text, matched in lower case.
+# Function words, frequent in any running text, matched in lower case: English, German, French, Spanish, Italian,
+# Portuguese, Dutch, Swedish, Danish, Polish, Czech, Turkish, Finnish, Hungarian, Romanian, Indonesian, Vietnamese,
+# Russian, Ukrainian, Greek, Arabic, Persian and Hindi.
 STOP_WORDS = (
     "the of and to in is that for it with as was be by on are this "
     "der die und das den von zu mit ist des nicht ein eine auf "
     "le la les de et des un une que est pour qui dans "
-    "el los las y en del se por con para no su"
+    "el los las y en del se por con para no su "
+    "il di che è per non sono della "
+    "do da em um uma não os dos "
+    "het een van niet dat op te zijn "
+    "och att det som på är av "
+    "og at er til af ikke "
+    "nie na się jest że przez "
+    "je že pro jako jsou "
+    "ve bir bu için ile olarak "
+    "ja on ei että oli "
+    "és hogy egy nem az "
+    "și care este nu cu "
+    "yang dan di untuk dengan "
+    "và của là có trong "
+    "не на что как это по из "
+    "та що не на як "
+    "και το να της του "
+    "في من على أن إلى "
+    "در به از که این "
+    "के है में की और"
 ).split()
 
 
@@ -121,8 +142,10 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "tex
     """``docs`` with one more column: a struct of counts, ``base_failed``, ``failed`` and ``kept``.
 
     ``failed`` lists the rules of the table that the text breaks. A null text counts as empty;
-    an empty text has no words and fails the base rule. Repeated rows are judged alike. The
-    result column replaces an existing column of that name; all others pass through.
+    an empty text has no words and fails the base rule. Repeated rows are judged alike. Stop words
+    of the languages named at STOP_WORDS count; pass ``rules`` without that rule for texts in others,
+    and note that scripts without spaces between words have too few words to pass. The result column
+    replaces an existing column of that name; all others pass through.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     counts = let(text, lambda t: let(

@@ -104,3 +104,19 @@ def test_classifier_takes_odd_rows(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert quality_model.train(docs, labels).bias[0] == 0
     assert quality_model.score(docs, quality_model.train(docs, labels), result="p").where(F.col("p") == 0.5).count() == 5
+
+
+def test_a_text_is_encoded_alike_in_any_company():
+    texts = ["", "ab", "abcabcabc" * 400, None, "é", "x" * 17, "abc"]
+    together, counts = quality_model.encode_passages(texts)
+    alone = [quality_model.encode_passages([t])[0] for t in texts]
+    assert [len(x) for x in alone] == counts.tolist()
+    assert np.array_equal(together, np.concatenate(alone))
+
+
+@pytest.mark.parametrize("prose", [
+    "Latem rzeka była płytka i łodzie leżały na piasku przez wiele tygodni, więc szliśmy do wsi pieszo, bo to nie jest daleko od nas.",
+    "Летом река обмелела, и лодки неделями лежали на песке, так что мы ходили в деревню пешком, потому что это не так далеко от нас.",
+    "Yazın nehir alçaktı ve tekneler haftalarca kumda yattı, bu yüzden köye yürüyerek gittik çünkü orası bizim için çok uzak bir yer değildi."])
+def test_rules_keep_prose_of_further_languages(spark, prose):
+    assert quality_rules.judge(spark.createDataFrame([(1, prose)], SCHEMA)).first()["quality_rules"]["kept"]
