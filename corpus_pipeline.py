@@ -40,10 +40,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the passages that documents with smaller ids have; nothing left, no document."""
-    name = free_name(docs, "_repeats")
+    name, absent = free_name(docs, "_repeats"), free_name(docs, "_absent")
+    left = repeats.remove_repeats(docs.withColumn(absent, F.col("text").isNull()), result=name, whole_characters=True)
+    # Exploded, the result is computed once; the filter below would otherwise ask for it a second time.
+    left = left.withColumn(name, F.explode(F.array(name)))
+    # Every text is taken from what is left of it, so that the original need not travel as well.
     cut = F.col(name)["n_removed"] > 0
-    left = repeats.remove_repeats(docs, result=name, whole_characters=True).withColumn(
-        "text", F.when(cut, F.decode(F.col(name)["kept"], "UTF-8")).otherwise(F.col("text")))
+    left = left.withColumn("text", F.when(~F.col(absent), F.decode(F.col(name)["kept"], "UTF-8")))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars")))
     return left.where(~cut | (F.trim("text") != "")).select(*docs.columns)
