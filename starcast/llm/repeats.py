@@ -8,7 +8,9 @@ shallow: multikey quicksort orders the suffixes by their first bytes, eight at a
 blind tries, which look only at the places where strings part, order the groups that remain.
 
 Before anything is sent, equal runs within a batch of documents are reduced to those of the
-smallest id, so a passage that very many documents share doesn't fill one bucket.
+smallest id, so a passage that very many documents share doesn't fill one bucket. A short phrase
+that very many documents hold in different surroundings would still do so: grams are counted
+first, and the strings of a frequent one are dealt by a longer gram, at last by their whole text.
 """
 
 from __future__ import annotations
@@ -27,9 +29,17 @@ from starcast.sources.archive import read_table
 
 SPAN = 50
 GRAM = 12
+# A string goes by its smallest gram of the first length, or of the next one where that is frequent.
+GRAMS = (GRAM, 28, SPAN)
 SIDE = (SPAN - GRAM) // 2
 BATCH_BYTES = 4 << 20
 BUCKET_BYTES = 12 << 20
+# Runs of one gram that fill about half a bucket make it frequent.
+FREQUENT_RUNS = BUCKET_BYTES // 128
+# At most 2 to this power grams are frequent, as every task gets the list: of larger corpora only the most frequent ones.
+LIST_BITS = 23
+CELLS_PER_BUCKET = 8192
+COUNTED_RUNS = 4_000_000
 POSITION_BITS = 23
 SHALLOW = (0, 8, 16)
 DEEP = (24, 32, 40, SPAN - 8)
@@ -71,32 +81,56 @@ def _least_by(key: np.ndarray, value: np.ndarray) -> np.ndarray:
     return out
 
 
-def find_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of strings with a common smallest gram: (start, count, gram's start, gram's hash).
-
-    ``data`` holds texts that end at ``ends``, then at least SPAN spare bytes; strings don't
-    cross texts.
-    """
-    n = int(ends[-1]) if len(ends) else 0
-    words = _words(data)
-    gram = _mixed(words[:n].astype(np.uint64), words[GRAM - 8:n + GRAM - 8].astype(np.uint64))
+def _smallest_grams(words: np.ndarray, n: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For the string at each of ``n`` positions, the place and the hash of its smallest gram of ``size`` bytes."""
+    gram = words[:n].astype(np.uint64)
+    for offset in (*range(8, size - 8, 8), size - 8):
+        gram = _mixed(gram, words[offset:n + offset].astype(np.uint64))
     mask = np.uint64((1 << POSITION_BITS) - 1)
     least = np.concatenate([(gram & ~mask) | np.arange(n, dtype=np.uint64), np.full(SPAN, ~np.uint64(0))])
-    width, wanted = 1, SPAN - GRAM + 1
+    width, wanted = 1, SPAN - size + 1
     while width < wanted:
         step = min(width, wanted - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
     at = (least[:n] & mask).astype(np.int64)
+    return at, gram
+
+
+def _cells(gram: np.ndarray, buckets: int) -> np.ndarray:
+    return (gram % np.uint64(buckets * CELLS_PER_BUCKET)).astype(np.int64)
+
+
+def find_runs(data: np.ndarray, ends: np.ndarray, buckets: int = 1,
+              frequent: tuple[np.ndarray, ...] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of strings with a common smallest gram: (start, count, gram's start, gram's hash).
+
+    ``data`` holds texts that end at ``ends``, then at least SPAN spare bytes; strings don't
+    cross texts. ``frequent`` lists, for each length of gram but the last, the cells of frequent
+    grams; their strings go by the next length.
+    """
+    n = int(ends[-1]) if len(ends) else 0
+    words = _words(data)
     inside = np.ones(n, bool)
     begin = 0
     for end in ends.tolist():
         inside[max(begin, end - SPAN + 1):end] = False
         begin = end
     start = np.flatnonzero(inside)
+    at, gram = _smallest_grams(words, n, GRAM)
     at = at[start]
-    first = np.flatnonzero(np.r_[True, (at[1:] != at[:-1]) | (np.diff(start) != 1)]) if len(start) else start
-    return start[first], np.diff(first, append=len(start)), at[first], gram[at[first]]
+    gram = gram[at]
+    rows = np.arange(len(start))
+    for size, cells in zip(GRAMS[1:], frequent):
+        rows = rows[np.isin(_cells(gram[rows], buckets), cells)]
+        if not len(rows):
+            break
+        longer_at, longer = _smallest_grams(words, n, size)
+        at[rows] = longer_at[start[rows]]
+        gram[rows] = longer[at[rows]]
+    apart = (at[1:] != at[:-1]) | (gram[1:] != gram[:-1]) | (np.diff(start) != 1)
+    first = np.flatnonzero(np.r_[True, apart]) if len(start) else start
+    return start[first], np.diff(first, append=len(start)), at[first], gram[first]
 
 
 def _pack(values: np.ndarray | bytes) -> bytes:
@@ -122,17 +156,81 @@ def _texts(data: np.ndarray, start: np.ndarray, count: np.ndarray) -> bytes:
     return data[np.repeat(start - stop + size, size) + np.arange(stop[-1])].tobytes()
 
 
-def _deal_runs(buckets: int):
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Documents (id, version, text) a few megabytes at a time: ids, places, text lengths, texts end to end."""
+    def joined():
+        return (np.array(ids, np.int64), np.array(places, np.int64), np.array([len(t) for t in texts]),
+                np.frombuffer(b"".join(texts) + bytes(2 * SPAN), np.uint8))
+
+    ids, places, texts, held = [], [], [], 0
+    for batch in batches:
+        for id_, version, text in zip(*(batch.column(i) for i in range(3))):
+            raw = text.as_py()
+            # A long text goes in parts that overlap by one byte less than a string.
+            for begin in range(0, max(1, len(raw) - SPAN + 1), BATCH_BYTES):
+                part = raw[begin:begin + BATCH_BYTES + SPAN - 1]
+                ids.append(id_.as_py())
+                places.append((version.as_py() << VERSION_SHIFT) + begin)
+                texts.append(part)
+                held += len(part)
+                if held >= BATCH_BYTES // 2:
+                    yield joined()
+                    ids, places, texts, held = [], [], [], 0
+    if texts:
+        yield joined()
+
+
+def _count_grams(buckets: int, frequent: tuple[np.ndarray, ...], share: float):
+    """Turns documents into counts of runs by cell of grams, leaving out counts up to ``share`` of the bytes read."""
+    def counts(cells: list[np.ndarray], read: int) -> pa.RecordBatch:
+        cell, runs = np.unique(np.concatenate(cells), return_counts=True)
+        many = runs > share * read
+        return pa.RecordBatch.from_arrays([pa.array(cell[many]), pa.array(runs[many])], names=["cell", "runs"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, held, read = [], 0, 0
+        for ids, _, lengths, data in _parts(batches):
+            ends = np.cumsum(lengths)
+            start, count, _, gram = find_runs(data, ends, buckets, frequent)
+            id_ = ids[np.searchsorted(ends, start, "right")]
+            sent = id_ <= _least_by(_run_hashes(_words(data), start, count), id_)
+            cells.append(_cells(gram[sent], buckets))
+            held += len(cells[-1])
+            read += int(lengths.sum())
+            if held >= COUNTED_RUNS:
+                yield counts(cells, read)
+                cells, held, read = [], 0, 0
+        if cells:
+            yield counts(cells, read)
+    return run
+
+
+def _frequent_grams(texts: DataFrame, total: int, buckets: int, frequent_runs: int) -> tuple[np.ndarray, ...]:
+    """Cells of the grams with ``frequent_runs`` runs or more, for each length of gram but the last.
+
+    Each count leaves out at most half of ``frequent_runs`` over the whole corpus, so none is missed.
+    """
+    least = max(frequent_runs, total >> (LIST_BITS - 1))
+    frequent = ()
+    for _ in GRAMS[1:]:
+        counted = texts.mapInArrow(_count_grams(buckets, frequent, least / (2 * max(1, total))), "cell long, runs long")
+        cells = counted.groupBy("cell").agg(F.sum("runs").alias("runs")).where(F.col("runs") * 2 >= least).select("cell").toArrow()
+        if not cells.num_rows:
+            break
+        frequent += (cells.column("cell").to_numpy(),)
+    return frequent
+
+
+def _deal_runs(buckets: int, frequent: tuple[np.ndarray, ...] = ()):
     """Turns documents (id, version, text) into rows of packed runs by bucket, and spans settled on the way."""
     names = ["bucket", *RUN_COLUMNS, "text"]
 
-    def deal(ids: list[int], places: list[int], texts: list[bytes]) -> Iterator[pa.RecordBatch]:
-        ends = np.cumsum([len(t) for t in texts])
-        data = np.frombuffer(b"".join(texts) + bytes(2 * SPAN), np.uint8)
-        start, count, anchor, gram = find_runs(data, ends)
+    def deal(ids: np.ndarray, places: np.ndarray, lengths: np.ndarray, data: np.ndarray) -> Iterator[pa.RecordBatch]:
+        ends = np.cumsum(lengths)
+        start, count, anchor, gram = find_runs(data, ends, buckets, frequent)
         doc = np.searchsorted(ends, start, "right")
-        id_ = np.array(ids, np.int64)[doc]
-        place = np.array(places, np.int64)[doc] + start - (ends - [len(t) for t in texts])[doc]
+        id_ = ids[doc]
+        place = places[doc] + start - (ends - lengths)[doc]
         again = id_ > _least_by(_run_hashes(_words(data), start, count), id_)
         if again.any():
             # Bucket -1: whole runs that repeat a smaller id of this batch, sent on as they are.
@@ -152,22 +250,8 @@ def _deal_runs(buckets: int):
                       pa.binary())], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, places, texts, held = [], [], [], 0
-        for batch in batches:
-            for id_, version, text in zip(*(batch.column(i) for i in range(3))):
-                raw = text.as_py()
-                # A long text goes in parts that overlap by one byte less than a string.
-                for begin in range(0, max(1, len(raw) - SPAN + 1), BATCH_BYTES):
-                    part = raw[begin:begin + BATCH_BYTES + SPAN - 1]
-                    ids.append(id_.as_py())
-                    places.append((version.as_py() << VERSION_SHIFT) + begin)
-                    texts.append(part)
-                    held += len(part)
-                    if held >= BATCH_BYTES // 2:
-                        yield from deal(ids, places, texts)
-                        ids, places, texts, held = [], [], [], 0
-        if texts:
-            yield from deal(ids, places, texts)
+        for part in _parts(batches):
+            yield from deal(*part)
     return run
 
 
@@ -263,14 +347,20 @@ def _version(text) -> F.Column:
     return F.crc32(text).bitwiseAND(F.lit((1 << (63 - VERSION_SHIFT)) - 1))
 
 
-def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Byte ranges of each document that repeat a smaller id: id, version, begin, end; ranges may overlap."""
+def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   frequent_runs: int = FREQUENT_RUNS) -> DataFrame:
+    """Byte ranges of each document that repeat a smaller id: id, version, begin, end; ranges may overlap.
+
+    Strings whose smallest gram has ``frequent_runs`` runs or more are dealt by longer grams, with the same result.
+    """
     text = F.encode(F.col(text_col), "UTF-8")
     rows = docs.where(F.col(id_col).isNotNull() & (F.octet_length(text_col) >= SPAN))
     total = rows.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     buckets = max(1, -(-total // BUCKET_BYTES))
-    dealt = rows.select(F.col(id_col).cast("long"), _version(F.col(text_col)), text).mapInArrow(
-        _deal_runs(buckets), "bucket int, id binary, place binary, count binary, anchor binary, text binary")
+    texts = rows.select(F.col(id_col).cast("long"), _version(F.col(text_col)), text)
+    frequent = _frequent_grams(texts, total, buckets, frequent_runs)
+    dealt = texts.mapInArrow(
+        _deal_runs(buckets, frequent), "bucket int, id binary, place binary, count binary, anchor binary, text binary")
     # Settled spans need no common task.
     spread = F.when(F.col("bucket") < 0, F.crc32("place")).otherwise(F.lit(0))
     return dealt.groupBy("bucket", spread.alias("spread")).applyInArrow(_repeated_in_bucket, SPAN_SCHEMA)

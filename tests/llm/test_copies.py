@@ -139,6 +139,44 @@ def test_repeated_passages_equal_brute_force(spark):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_frequent_phrases_are_dealt_by_longer_grams(spark):
+    rng = random.Random(12)
+    letters = [chr(c) for c in range(97, 123)]
+
+    def noise(n: int) -> str:
+        return "".join(rng.choice(letters) for _ in range(n))
+
+    # Phrases of 20, 40 and 70 letters in changing surroundings: the last one repeats, the others are too short.
+    phrases = [noise(20), noise(40), noise(70)]
+    rows = [(i, "".join(noise(rng.randint(20, 60)) + p for p in phrases) + noise(30)) for i in range(300)]
+    rows += [(300 + i, rows[i][1][10:150]) for i in range(40)]
+    docs = spark.createDataFrame(rows, TEXTS).repartition(6)
+
+    def spans(frequent_runs: int) -> set[tuple]:
+        found = repeats.repeated_spans(docs, frequent_runs=frequent_runs).collect()
+        return {(r["id"], k) for r in found for k in range(r["begin"], r["end"])}
+
+    usual = spans(repeats.FREQUENT_RUNS)
+    assert len(usual) == sum(r[2] for r in repeats_by_brute_force(rows))
+    for frequent_runs in (1, 20, 200):
+        assert spans(frequent_runs) == usual
+
+    texts = [t.encode() for _, t in rows]
+    data = np.frombuffer(b"".join(texts) + bytes(2 * repeats.SPAN), np.uint8)
+    ends = np.cumsum([len(t) for t in texts])
+
+    def largest_group(frequent: tuple) -> int:
+        """Most different runs that meet under one gram."""
+        start, count, _, gram = repeats.find_runs(data, ends, 1, frequent)
+        different = np.unique(np.stack([gram, repeats._run_hashes(repeats._words(data), start, count)]), axis=1)
+        return int(np.unique(different[0], return_counts=True)[1].max())
+
+    frequent = repeats._frequent_grams(docs.selectExpr("doc_id", "0L", "encode(text, 'UTF-8')"), int(ends[-1]), 1, 100)
+    assert len(frequent) == 2
+    assert largest_group(()) > 250
+    assert largest_group(frequent) < 100
+
+
 def test_long_texts_are_searched_in_overlapping_parts(monkeypatch):
     monkeypatch.setattr(repeats, "BATCH_BYTES", 300)
     rng = random.Random(6)
