@@ -120,7 +120,8 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str], threshold: float
 
 
 def save(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Save to a new folder; ``path`` must not exist."""
+    model.save(path)
 
 
 def load(path: str) -> PipelineModel:

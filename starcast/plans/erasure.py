@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +36,7 @@ def _raw_lines(spark: SparkSession, bronze_root: str, *folders: str) -> DataFram
 def _rewrite_hours(spark: SparkSession, bronze_root: str, hours: list[tuple[dt.date, int]], users: list[int]) -> None:
     """Write landed hours again without the users' lines; all others keep their text and order."""
     folders = [f"{tables.day_partition_path('', day)}/hour={hour:02d}" for day, hour in hours]
-    staging = f"{bronze_root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+    staging = tables.staging_path(bronze_root)
     # Sorted by the partitions themselves, so that writing them leaves the order alone.
     place = [*ingest.BRONZE_PARTITIONS, "part_file", "at"]
     kept = _raw_lines(spark, bronze_root, *[bronze_root.rstrip("/") + folder for folder in folders]).where(~_is_theirs(users))
@@ -60,6 +59,9 @@ def erase(spark: SparkSession, warehouse: str, bronze_root: str, users: list[int
     whose silver was purged keeps its gold, which names no users. Gold is replaced first and the raw
     lines last, so an interrupted run finds all its days again when it is repeated. Returns one row
     per day with what was removed; none when the users have no lines.
+
+    No job reads the users' lines from then on, but the files that held them stay in the ``_retired``
+    folders of the tables. The request is met in full once their owner has removed those.
     """
     theirs = F.col("actor_id").isin(users)
     in_hours = (_raw_lines(spark, bronze_root).where(_is_theirs(users)).groupBy("date", "hour").agg(F.count("*").alias("n"))

@@ -86,7 +86,7 @@ def apply_retention(spark: SparkSession, root: str, as_of=DEFAULT_RETENTION_AS_O
     """The stored days that expire under the 8-day rule (the cutoff day stays).
 
     ``retention_job`` applies the same rule to a stored day-partitioned gold table and
-    removes the expiring days only when switched on.
+    takes the expiring days out of it only when switched on.
     """
     return stats.expiring_days(gold(spark, root), as_of)
 
@@ -95,7 +95,7 @@ def retention_job(spark: SparkSession, gold_root: str, as_of, keep_days: int = 8
                   enabled: bool = False) -> DataFrame:
     """Retention on a stored day-partitioned gold table: the days older than
     ``as_of - keep_days`` (that day stays) with their row counts; with ``enabled`` those
-    day partitions are then removed. The day list comes from the directory listing, and
+    day partitions are then retired. The day list comes from the directory listing, and
     only the expiring days are read to count their rows."""
     cutoff = features.as_date(as_of) - dt.timedelta(days=keep_days)
     expired = sorted(d for d in tables.stored_days(spark, gold_root) if d < cutoff)

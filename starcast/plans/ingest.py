@@ -35,7 +35,7 @@ SILVER_STORED = schemas.SILVER
 
 def land_bronze(lines: DataFrame, bronze_root: str) -> DataFrame:
     """File each archive's lines unchanged under year/month/day/hour (zero-padded) as gzip
-    text, in line order, replacing the hours written; returns the per-file report.
+    text, in line order, replacing the hours landed before; returns the per-file report.
 
     Range partitioning on (hour, line_id) spreads the hours over tasks and splits an hour
     that holds a large share of all lines into contiguous line ranges, one gzip part file
@@ -48,10 +48,11 @@ def land_bronze(lines: DataFrame, bronze_root: str) -> DataFrame:
         F.date_format(date, "yyyy").alias("year"), F.date_format(date, "MM").alias("month"),
         F.date_format(date, "dd").alias("day"), F.lpad(hour.cast("string"), 2, "0").alias("hour"))
     n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    staging = tables.staging_path(bronze_root)
     (keyed.repartitionByRange(n, *BRONZE_PARTITIONS, "line_id").sortWithinPartitions(*BRONZE_PARTITIONS, "line_id")
      .select("value", *BRONZE_PARTITIONS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "gzip")
-     .partitionBy(*BRONZE_PARTITIONS).text(bronze_root))
+     .write.option("compression", "gzip").partitionBy(*BRONZE_PARTITIONS).text(staging))
+    tables.swap_partitions(lines.sparkSession, staging, bronze_root, tables.partitions(lines.sparkSession, staging, BRONZE_PARTITIONS))
     return landing_report(lines)
 
 
@@ -87,7 +88,7 @@ def ingest_days(lines: DataFrame, first, last, warehouse: str, purge: bool = Fal
     The lines are parsed once into a staging folder (text kept only for rejected lines),
     from which silver and quarantine are written; gold is counted from the silver just
     written. Days of the range without lines are cleared and reported. With ``purge``, the
-    days' landed bronze (under ``bronze_root``) and silver are removed after gold is written.
+    days' landed bronze (under ``bronze_root``) and silver are retired after gold is written.
     Returns the report: days with and without data, and lines and kept events per hour.
     """
     spark = lines.sparkSession
@@ -97,7 +98,7 @@ def ingest_days(lines: DataFrame, first, last, warehouse: str, purge: bool = Fal
     rejected = F.col("outcome").isin("invalid_json", "not_object", "missing_key")
     staged = scratch_path(spark, "classified")
     (classified.select(*[c for c in classified.columns if c != "value"], F.when(rejected, F.col("value")).alias("value"))
-     .write.mode("overwrite").parquet(staged))
+     .write.parquet(staged))
     rows = spark.read.parquet(staged)
     silver_root, gold_root = f"{warehouse}/silver", f"{warehouse}/gold"
     tables.replace_days(parsing.silver_from_classified(rows), silver_root, days)
@@ -109,7 +110,7 @@ def ingest_days(lines: DataFrame, first, last, warehouse: str, purge: bool = Fal
         filled = tables.replace_days(metrics.daily_metrics(silver), gold_root, days)
     else:
         filled = {h["date"] for h in hours if h["kept"] > 0}
-    tables.delete_path(spark, staged)
+    tables.remove_own(spark, staged)
     if purge:
         tables.drop_days(spark, silver_root, days)
         if bronze_root:

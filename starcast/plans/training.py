@@ -151,7 +151,7 @@ def run_retrain(spark: SparkSession, gold: DataFrame, run_day, store: str, label
     if its F1 beats the current model's on the same test rows; otherwise scoring goes on with
     the current one, and ``saved`` is false in the result. With
     ``retention_root`` (a day-partitioned gold table) days older than run_day - 8 are
-    removed after training.
+    retired after training.
     """
     version = model_store.version_name(as_date(run_day))
     training = training_snapshot(spark, gold)

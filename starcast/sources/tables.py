@@ -6,12 +6,16 @@ columns prunes directories. A day is replaced, never appended to: new rows are w
 once to a staging folder and each day's directory is swapped in through the Hadoop
 FileSystem API (the same calls on HDFS, object stores and local disks); a day that
 became empty is cleared.
+
+Nothing stored is deleted. What a job replaces or clears moves to ``_retired/<id>/`` beside it,
+which Spark's readers pass over; it can be moved back, and its owner decides when it goes.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +23,17 @@ from pyspark.sql import functions as F
 DAY_PARTITIONS = ["year", "month", "day"]
 
 
-def write_snapshot(df: DataFrame, path: str) -> None:
-    """Replace a whole unpartitioned snapshot (features, training table, predictions)."""
-    df.write.mode("overwrite").parquet(path)
+def write_snapshot(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Store ``df`` as the whole content of ``path`` (features, a training table, one delivery); what was there is retired."""
+    replace_folder(df.sparkSession, path, lambda fresh: df.write.partitionBy(*partition_by).parquet(fresh))
+
+
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
+    """Put what ``write`` makes at the folder it is given in the place of ``path``, once it is complete."""
+    root, name = path.rstrip("/").rsplit("/", 1)
+    staging = staging_path(root)
+    write(f"{staging}/{name}")
+    swap_partitions(spark, staging, root, [name])
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -55,10 +67,32 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
 
 
-def delete_path(spark: SparkSession, path: str) -> bool:
-    """Recursively remove a path this job owns (a stored day partition)."""
+def staging_path(root: str) -> str:
+    """A new folder under ``root`` for rows on their way to their place; readers of ``root`` pass over it."""
+    return f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a staging or scratch folder that the running job made under a name of its own."""
     fs, p = _fs(spark, path)
-    return bool(fs.delete(p, True)) if fs.exists(p) else False
+    fs.delete(p, True)
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    fs, p = _fs(spark, source)
+    to = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    fs.mkdirs(to.getParent())
+    if not fs.rename(p, to):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def retire(spark: SparkSession, root: str, partition: str, run: str) -> bool:
+    """Move a partition folder of ``root`` to ``_retired/<run>``; whether there was one."""
+    root, partition = root.rstrip("/"), partition.strip("/")
+    there = path_exists(spark, f"{root}/{partition}")
+    if there:
+        _move(spark, f"{root}/{partition}", f"{root}/_retired/{run}/{partition}")
+    return there
 
 
 def replace_days(df: DataFrame, root: str, days, date_col: str = "date") -> set[dt.date]:
@@ -71,31 +105,28 @@ def replace_days(df: DataFrame, root: str, days, date_col: str = "date") -> set[
     """
     spark = df.sparkSession
     wanted = sorted({d for d in days})
-    staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+    staging = staging_path(root)
     rows = df.where(F.col(date_col).isin(wanted)) if wanted else df.limit(0)
     # Rebalanced by day, a day's rows come in a few files of even size rather than one from every task.
     (with_day_partitions(rows, date_col).drop(date_col).hint("rebalance", *DAY_PARTITIONS).write
-     .mode("overwrite").partitionBy(*DAY_PARTITIONS).parquet(staging))
+     .partitionBy(*DAY_PARTITIONS).parquet(staging))
     filled = swap_partitions(spark, staging, root, [day_partition_path("", day) for day in wanted])
     return {day for day in wanted if day_partition_path("", day) in filled}
 
 
 def swap_partitions(spark: SparkSession, staging: str, root: str, partitions: list[str]) -> set[str]:
-    """Replace each partition folder of ``root`` by that of ``staging``, then remove the staging folder.
+    """Put each partition folder of ``staging`` in the place of that of ``root``, then remove the staging folder.
 
-    A partition that ``staging`` lacks is cleared. Returns those that it has.
+    Old partitions are retired, also those that ``staging`` lacks. Returns those that it has.
     """
-    fs, _ = _fs(spark, root)
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    filled = set()
+    filled, run = set(), uuid.uuid4().hex[:12]
     for partition in partitions:
         target, fresh = (f"{top.rstrip('/')}/{partition.strip('/')}" for top in (root, staging))
-        delete_path(spark, target)
+        retire(spark, root, partition, run)
         if path_exists(spark, fresh):
-            fs.mkdirs(path(target).getParent())
-            fs.rename(path(fresh), path(target))
+            _move(spark, fresh, target)
             filled.add(partition)
-    delete_path(spark, staging)
+    remove_own(spark, staging)
     return filled
 
 
@@ -116,28 +147,21 @@ def read_days(spark: SparkSession, root: str, first=None, last=None, schema=None
     return df.withColumn("date", date).drop(*DAY_PARTITIONS)
 
 
+def partitions(spark: SparkSession, root: str, columns: list[str]) -> list[str]:
+    """The partition folders of a table partitioned by ``columns``, from its directory listing only."""
+    found = [""]
+    for column in columns:
+        found = [f"{parent}/{name}" for parent in found for name in children(spark, root + parent) if name.startswith(f"{column}=")]
+    return sorted(found)
+
+
 def stored_days(spark: SparkSession, root: str) -> set[dt.date]:
-    """Days present in a day-partitioned table, from its directory listing only."""
-    if not path_exists(spark, root):
-        return set()
-    fs, p = _fs(spark, root)
-    days = set()
-    for y in fs.listStatus(p):
-        yn = y.getPath().getName()
-        if not yn.startswith("year="):
-            continue
-        for m in fs.listStatus(y.getPath()):
-            for d in fs.listStatus(m.getPath()):
-                dn = d.getPath().getName()
-                if dn.startswith("day="):
-                    days.add(dt.date(int(yn[5:]), int(m.getPath().getName()[6:]), int(dn[4:])))
-    return days
+    """Days present in a day-partitioned table."""
+    return {dt.date(*[int(part.split("=")[1]) for part in day.strip("/").split("/")])
+            for day in partitions(spark, root.rstrip("/"), DAY_PARTITIONS)}
 
 
 def drop_days(spark: SparkSession, root: str, days) -> list[dt.date]:
-    """Remove whole day partitions (retention, purges); returns the days removed."""
-    removed = []
-    for day in sorted(days):
-        if delete_path(spark, day_partition_path(root, day)):
-            removed.append(day)
-    return removed
+    """Take whole days out of the table (retention, purges) and retire them; returns the days that it had."""
+    run = uuid.uuid4().hex[:12]
+    return [day for day in sorted(days) if retire(spark, root, day_partition_path("", day), run)]

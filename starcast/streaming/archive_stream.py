@@ -6,7 +6,7 @@ checkpoint records which files were processed, so a restart resumes where it sto
 
 The three jobs keep their running results outside the stream's own state, in tables
 written per micro-batch under ``batch=<id>`` folders. A batch that is replayed after a
-failure overwrites its own folder, so every batch counts exactly once; lateness is not
+failure replaces its own folder, so every batch counts exactly once; lateness is not
 bounded by a watermark, so a file that lands days late still updates the days and hours
 it belongs to, and no state grows inside the streaming engine.
 """
@@ -61,7 +61,7 @@ def run_incremental_ingest(spark: SparkSession, landing: str, warehouse: str, ch
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = parsing.silver_events(batch)
-        (rows.write.mode("overwrite").partitionBy("date").parquet(_batch_path(silver_root, batch_id)))
+        tables.write_snapshot(rows, _batch_path(silver_root, batch_id), ("date",))
         touched = [r[0] for r in batch.select(ev.file_date(F.col("file_name")).alias("d")).distinct().collect()]
         touched = [d for d in touched if d is not None]
         if not touched:
@@ -89,7 +89,7 @@ def run_hourly_activity(spark: SparkSession, landing: str, out_root: str, checkp
                    .agg(F.count("*").alias("events"),
                         F.count_if(F.col("event_type") == "WatchEvent").alias("stars"),
                         F.count_if(F.col("event_type") == "PushEvent").alias("pushes")))
-        partial.write.mode("overwrite").parquet(_batch_path(out_root, batch_id))
+        tables.write_snapshot(partial, _batch_path(out_root, batch_id))
 
     return _run(archive_stream(spark, landing), handle, checkpoint, available_now)
 
@@ -97,7 +97,7 @@ def run_hourly_activity(spark: SparkSession, landing: str, out_root: str, checkp
 def _compacted(spark: SparkSession, out_root: str) -> tuple[str | None, int]:
     """The newest finished compaction and the last batch that it holds."""
     root = f"{out_root.rstrip('/')}/_compacted"
-    done = [b for b in tables.children(spark, root) if tables.path_exists(spark, f"{root}/{b}/_SUCCESS")]
+    done = [b for b in tables.children(spark, root) if b.startswith("through=") and tables.path_exists(spark, f"{root}/{b}/_SUCCESS")]
     last = max((int(b.removeprefix("through=")) for b in done), default=-1)
     return (f"{root}/through={last}" if done else None), last
 
@@ -124,14 +124,13 @@ def compact_hourly_activity(spark: SparkSession, out_root: str) -> None:
 
     The sums are written beside the batches and count only once they are complete, so an
     interrupted run changes nothing. From then on the batches they hold are no longer read, also
-    when the stream repeats one of them; the storage's own expiry may remove them. A batch whose
+    when the stream repeats one of them. A batch whose
     write was cut short is still to be repeated, so the sums end before the first such batch.
     """
     _, last = _compacted(spark, out_root)
     done = [b for b, _ in takewhile(lambda batch: batch[1], _later_batches(spark, out_root, last).items())]
     if done:
-        (_summed(stored_hourly_activity(spark, out_root, done[-1]))
-         .write.mode("overwrite").parquet(f"{out_root}/_compacted/through={done[-1]}"))
+        tables.write_snapshot(_summed(stored_hourly_activity(spark, out_root, done[-1])), f"{out_root}/_compacted/through={done[-1]}")
 
 
 def hourly_activity(spark: SparkSession, out_root: str) -> DataFrame:
@@ -160,13 +159,12 @@ def run_viral_alerts(spark: SparkSession, landing: str, out_root: str, checkpoin
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Written once, the parsed stars serve the counts, the days and the ranks below.
-        (parsing.classify_lines(batch)
-         .where((F.col("outcome") == "kept") & (F.col("event_type") == "WatchEvent") & F.col("repo_id").isNotNull())
-         .select("repo_id", "date", "line_id", "arrived_at")
-         .write.mode("overwrite").parquet(_batch_path(stars_root, batch_id)))
+        kept = (F.col("outcome") == "kept") & (F.col("event_type") == "WatchEvent") & F.col("repo_id").isNotNull()
+        tables.write_snapshot(parsing.classify_lines(batch).where(kept).select("repo_id", "date", "line_id", "arrived_at"),
+                              _batch_path(stars_root, batch_id))
         stars = spark.read.parquet(_batch_path(stars_root, batch_id))
         per_key = stars.groupBy("repo_id", "date").agg(F.count("*").alias("n"))
-        per_key.write.mode("overwrite").partitionBy("date").parquet(_batch_path(counts_root, batch_id))
+        tables.write_snapshot(per_key, _batch_path(counts_root, batch_id), ("date",))
         touched = [r[0] for r in stars.select("date").distinct().collect()]
         if not touched:
             return
@@ -182,7 +180,7 @@ def run_viral_alerts(spark: SparkSession, landing: str, out_root: str, checkpoin
                   .where((prior < threshold) & (prior + F.col("pos") == threshold))
                   .select("repo_id", "date", F.col("arrived_at").alias("alert_at"),
                           F.col("line_id").alias("alert_line_id")))
-        alerts.write.mode("overwrite").parquet(_batch_path(alerts_root, batch_id))
+        tables.write_snapshot(alerts, _batch_path(alerts_root, batch_id))
 
     return _run(archive_stream(spark, landing), handle, checkpoint, available_now)
 
@@ -241,7 +239,7 @@ def run_training_upsert(spark: SparkSession, landing: str, stored_gold: DataFram
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = parsing.silver_events(batch)
-        rows.write.mode("overwrite").partitionBy("date").parquet(_batch_path(silver_root, batch_id))
+        tables.write_snapshot(rows, _batch_path(silver_root, batch_id), ("date",))
         touched = [r[0] for r in batch.select(ev.file_date(F.col("file_name")).alias("d")).distinct().collect()]
         touched = [d for d in touched if d is not None]
         if not touched:
@@ -289,8 +287,8 @@ def run_predictions(spark: SparkSession, landing: str, stored_gold: DataFrame, m
     silver_root, gold_root, arrivals_root = (f"{warehouse}/{name}" for name in ("silver_batches", "gold", "arrivals"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (parsing.classify_lines(batch).where("outcome = 'kept'").select(*parsing.SILVER_COLUMNS, "arrived_at")
-         .write.mode("overwrite").partitionBy("date").parquet(_batch_path(silver_root, batch_id)))
+        tables.write_snapshot(parsing.classify_lines(batch).where("outcome = 'kept'").select(*parsing.SILVER_COLUMNS, "arrived_at"),
+                              _batch_path(silver_root, batch_id), ("date",))
         touched = [r[0] for r in batch.select(ev.file_date(F.col("file_name")).alias("d")).distinct().collect() if r[0] is not None]
         if not touched:
             return

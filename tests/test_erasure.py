@@ -44,9 +44,9 @@ def _build(lines, root: str) -> str:
 
 
 def _bronze(root: str, tmp_path) -> dict[str, list[str]]:
-    """The lines of every landed hour, in order."""
+    """The lines of every landed hour of the table, in order."""
     out: dict[str, list[str]] = {}
-    for part in sorted((tmp_path / root / "bronze").rglob("part-*.gz")):
+    for part in sorted((tmp_path / root / "bronze").glob("year=*/month=*/day=*/hour=*/part-*.gz")):
         text = gzip.decompress(part.read_bytes()).decode()
         out.setdefault(str(part.parent.relative_to(tmp_path / root)), []).extend(text.split("\n")[:-1])
     return {hour: lines for hour, lines in out.items() if lines}

@@ -83,6 +83,27 @@ def test_replace_days_leaves_other_days(spark):
     assert got == {1: 1, 2: 9, 3: 1}
 
 
+def test_nothing_stored_is_deleted(spark, tmp_path):
+    root, days = str(tmp_path / "gold"), [dt.date(2026, 3, d) for d in (1, 2)]
+    written = []
+    for stars in (1, 2):
+        rows = [(1, "a", stars, 0, 0, 0, 0, day) for day in days]
+        tables.replace_days(spark.createDataFrame(rows, schemas.GOLD), root, days)
+        written += (tmp_path / "gold").glob("year=*/**/part-*.parquet")
+    assert tables.drop_days(spark, root, [days[0], dt.date(2026, 3, 9)]) == [days[0]]
+    assert [(r.date, r.stars) for r in tables.read_days(spark, root).collect()] == [(days[1], 2)]
+    left = {p.name for p in (tmp_path / "gold").rglob("part-*.parquet")}
+    assert len(written) == 4 and {p.name for p in written} == left
+
+
+def test_a_snapshot_may_be_computed_from_the_one_it_replaces(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    tables.write_snapshot(spark.range(3), path)
+    tables.write_snapshot(tables.read_snapshot(spark, path).where("id > 0"), path)
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2]
+    assert len(list((tmp_path / "_retired").glob("*/numbers/_SUCCESS"))) == 1
+
+
 def test_retention_removes_only_when_switched_on(spark, sf001):
     from starcast.plans import gold_reports
     root = tempfile.mkdtemp(prefix="starcast-test-")
