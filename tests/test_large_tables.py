@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from starcast.operators import knn, ranking, sampling
 from starcast.schemas import MODEL_INPUTS
+from starcast.session import checkpoint_root
 
 
 def test_ranks_have_no_gaps(spark):
@@ -48,6 +51,18 @@ def test_neighbours_equal_brute_force(spark):
         assert got[i] == labels[np.lexsort((np.arange(400), far))[:5]].mean(), i
 
 
+def test_neighbour_search_stores_known_rows_once(spark):
+    n = 4000
+    values = ", ".join(f"CAST(pmod(xxhash64(id, {i}), 100000) AS DOUBLE) AS {c}" for i, c in enumerate(MODEL_INPUTS))
+    rows = spark.sql(f"SELECT id AS repo_id, DATE'2026-02-01' AS date, CAST(id % 2 AS INT) AS viral, {values} FROM range({n})")
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    stored = lambda: sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
+    before = stored()
+    found = knn.classify(rows, rows.where("repo_id < 20"), "viral", k=1).collect()
+    assert {r["repo_id"]: r["prob"] for r in found} == {i: i % 2 for i in range(20)}
+    assert 0 < stored() - before < n * 150
+
+
 def test_fewer_known_rows_than_neighbours(spark):
     schema = "repo_id long, date date, viral int, " + ", ".join(f"{c} double" for c in MODEL_INPUTS)
     day = spark.sql("SELECT DATE'2026-02-01'").first()[0]
