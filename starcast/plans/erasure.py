@@ -24,12 +24,27 @@ def _is_theirs(users: list[int]) -> Column:
     return F.coalesce(F.col("outcome").isin("missing_key", "other_type", "kept") & F.col("actor_id").isin(users), F.lit(False))
 
 
-def _raw_lines(spark: SparkSession, bronze_root: str, *folders: str) -> DataFrame:
-    """Landed lines of the given folders (all by default), classified, with their file and their place in it."""
+def _may_be_theirs(users: list[int]) -> Column:
+    """Whether a line's text can name one of ``users``; far cheaper than parsing it.
+
+    An id stands there in its digits, unless characters are escaped or an id has a fraction or an exponent, or is ``true``.
+    """
+    text, found = F.col("value"), F.col("value").contains("\\u")
+    for user in users:
+        found = found | text.contains(str(user))
+    return found | text.rlike(r'"id"\s*:\s*"?\s*[-+]?[0-9]*[.eEtT]')
+
+
+def _raw_lines(spark: SparkSession, bronze_root: str, users: list[int], *folders: str) -> DataFrame:
+    """Landed lines of the given folders (all by default), with their text as ``line``, their file and their place in it.
+
+    Lines that may be one of ``users``' are classified; all others count as lines without text.
+    """
     raw = spark.read.option("basePath", bronze_root).option("lineSep", "\n").text(list(folders) or bronze_root)
     date = F.make_date(*[F.col(c).cast("int") for c in tables.DAY_PARTITIONS])
     return parsing.classify_lines(raw.select(
-        "value", ev.archive_file_name(date, F.col("hour").cast("int")).alias("file_name"),
+        F.col("value").alias("line"), F.when(_may_be_theirs(users), F.col("value")).alias("value"),
+        ev.archive_file_name(date, F.col("hour").cast("int")).alias("file_name"),
         F.col("_metadata.file_name").alias("part_file"), F.monotonically_increasing_id().alias("at")))
 
 
@@ -39,9 +54,9 @@ def _rewrite_hours(spark: SparkSession, bronze_root: str, hours: list[tuple[dt.d
     staging = tables.staging_path(bronze_root)
     # Sorted by the partitions themselves, so that writing them leaves the order alone.
     place = [*ingest.BRONZE_PARTITIONS, "part_file", "at"]
-    kept = _raw_lines(spark, bronze_root, *[bronze_root.rstrip("/") + folder for folder in folders]).where(~_is_theirs(users))
+    kept = _raw_lines(spark, bronze_root, users, *[bronze_root.rstrip("/") + folder for folder in folders]).where(~_is_theirs(users))
     kept = tables.with_day_partitions(kept.withColumn("hour", F.lpad(F.col("hour").cast("string"), 2, "0")))
-    (kept.repartitionByRange(*place).sortWithinPartitions(*place).select("value", *ingest.BRONZE_PARTITIONS)
+    (kept.repartitionByRange(*place).sortWithinPartitions(*place).select(F.col("line").alias("value"), *ingest.BRONZE_PARTITIONS)
      .write.partitionBy(*ingest.BRONZE_PARTITIONS).option("compression", "gzip").option("lineSep", "\n").text(staging))
     tables.swap_partitions(spark, staging, bronze_root, folders)
 
@@ -64,7 +79,7 @@ def erase(spark: SparkSession, warehouse: str, bronze_root: str, users: list[int
     folders of the tables. The request is met in full once their owner has removed those.
     """
     theirs = F.col("actor_id").isin(users)
-    in_hours = (_raw_lines(spark, bronze_root).where(_is_theirs(users)).groupBy("date", "hour").agg(F.count("*").alias("n"))
+    in_hours = (_raw_lines(spark, bronze_root, users).where(_is_theirs(users)).groupBy("date", "hour").agg(F.count("*").alias("n"))
                 .collect() if tables.stored_days(spark, bronze_root) else [])
     silver = tables.read_days(spark, f"{warehouse}/silver", schema=schemas.SILVER)
     is_star = (F.col("event_type") == "WatchEvent") & F.col("repo_id").isNotNull()

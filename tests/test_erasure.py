@@ -78,6 +78,20 @@ def test_nothing_of_the_users_stays_and_all_else_does(spark, tmp_path, warehouse
     assert erasure.erase(spark, root, f"{root}/bronze", users).count() == 0
 
 
+def test_only_lines_that_may_be_theirs_are_parsed(spark, tmp_path, monkeypatch):
+    # Made up for the test: one user's id in every spelling that JSON allows, among lines of another user.
+    ids = ["1234", '"1234"', "1234.0", "1.234e3", '"\\u00312\\u00334"']
+    texts = [json.dumps({**EVENT, "actor": {"id": "ID"}}).replace('"ID"', i) for i in [*ids, *["77"] * 50]]
+    lines = spark.createDataFrame([(i, "2026-03-01-5.json.gz", t) for i, t in enumerate(texts)], "line_id long, file_name string, value string")
+    root = _build(lines.withColumn("arrived_at", F.lit("2026-03-04").cast("timestamp")), str(tmp_path / "spelled"))
+    theirs = parsing.classify_lines(lines).where("actor_id = 1234").count()
+    parsed, classify = [], parsing.classify_lines
+    monkeypatch.setattr(parsing, "classify_lines", lambda df: parsed.append(df.where("value IS NOT NULL").count()) or classify(df))
+    assert [r["lines_removed"] for r in erasure.erase(spark, root, f"{root}/bronze", [1234]).collect()] == [theirs]
+    assert theirs >= 3 and max(parsed) == len(ids)
+    assert len(_bronze("spelled", tmp_path)["bronze/year=2026/month=03/day=01/hour=05"]) == len(texts) - theirs
+
+
 def test_a_purged_day_keeps_its_gold(spark, warehouse):
     _, root = warehouse
     before = canonical(ingest.read_gold(spark, root).collect())
