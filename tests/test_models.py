@@ -49,3 +49,14 @@ def test_grid_takes_own_estimators(spark, sf001):
         "max_abs": MaxAbsScaler(inputCol="raw", outputCol="features"), "none": "none"}).collect()
     assert {(r["model"], r["scaler"]) for r in grid} == {(m, s) for m in own for s in ("max_abs", "none")}
     assert sorted(r["rank"] for r in grid) == [1, 2, 3, 4] and all(0 <= r["f1"] <= 1 for r in grid)
+
+
+def test_large_training_sets_are_fitted_in_more_tasks(spark, split, monkeypatch):
+    train = split.where(~F.col("is_test"))
+    dealt = []
+    deal = type(train).repartition
+    monkeypatch.setattr(type(train), "repartition", lambda df, n, *cols: dealt.append(n) or deal(df, n, *cols))
+    models.fit(train, "viral", "logistic", "standard", max_iter=2)
+    monkeypatch.setattr(models, "ROWS_PER_PARTITION", 10)
+    models.fit(train, "viral", "logistic", "standard", max_iter=2)
+    assert dealt == [models.FIT_PARTITIONS, -(-train.count() // 10)] and dealt[1] > dealt[0]
